@@ -3,7 +3,9 @@
 The statements read the source tables registered as views under their own
 names (card_transactions, card_transaction_feed, user_dim_prior) and are
 written the long way round (real joins and weekday arithmetic) so that they
-check the jobs' shortcuts rather than repeat them. Tests compare each job
+check the jobs' shortcuts rather than repeat them. Files that start with the
+line ``-- uses the mart tables`` are completed with the mart's tables as
+common table expressions (``mart_ctes.sql.part``). Tests compare each job
 with its statement.
 """
 
@@ -11,11 +13,22 @@ from __future__ import annotations
 
 from importlib import resources
 
+_MART_MARKER = "-- uses the mart tables\n"
+
+
+def _complete(text: str, mart: str) -> str:
+    if not text.startswith(_MART_MARKER):
+        return text
+    body = text[len(_MART_MARKER):]
+    return mart + body if body.lstrip().startswith(",") else mart + body
+
 
 def reference_sql() -> dict[str, str]:
-    """Query name -> SQL text, for every query that has a statement."""
+    """Statement name -> SQL text, for every statement in this folder."""
+    folder = resources.files(__package__)
+    mart = folder.joinpath("mart_ctes.sql.part").read_text(encoding="utf-8")
     out = {}
-    for entry in resources.files(__package__).iterdir():
+    for entry in folder.iterdir():
         if entry.name.endswith(".sql"):
-            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+            out[entry.name[:-4]] = _complete(entry.read_text(encoding="utf-8"), mart)
     return dict(sorted(out.items()))
