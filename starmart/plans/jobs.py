@@ -20,7 +20,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.config import JOB_CONFIG, SOURCE_COLUMNS, UNKNOWN_KEY, VERSION_TIEBREAK, MartConfig
+from starmart.config import FIRST_LOAD_DATE, JOB_CONFIG, SOURCE_COLUMNS, UNKNOWN_KEY, VERSION_TIEBREAK, MartConfig
 from starmart.functions import dates, text
 from starmart.functions.keys import surrogate_key
 from starmart.operators import calendar as cal
@@ -30,14 +30,16 @@ from starmart.operators.dimensions import distinct_members as distinct_op
 from starmart.operators.lookups import hot_keys, lookup_key
 from starmart.operators.ranking import count_to_reach
 from starmart.operators.versions import first_and_last
+from starmart.plans import maintenance as M
 from starmart.plans import payments as P
 from starmart.plans import reports as R
-from starmart.sources.tables import TableStore, write_view
+from starmart.sources.tables import TableStore, require_columns, write_view
 
 HISTORY = "card_transactions"
 FEED = "card_transaction_feed"
 PRIOR_USERS = "user_dim_prior"
 STAGING_VIEW = "stg_tbl_transacoes"
+SOURCE_VIEW = "tbl_transacoes"
 
 
 def table_path(source_dir: str, table: str) -> str:
@@ -544,3 +546,112 @@ def pareto_users_by_amount(spark: SparkSession, source_dir: str, share: float =
     result = spark.createDataFrame([(n_users, k)], "n_users bigint, n_users_80 bigint")
     ratio = F.when(F.col("n_users") > 0, F.col("n_users_80") / F.col("n_users")).otherwise(F.lit(0.0))
     return result.withColumn("share_users_80", ratio.cast("double"))
+
+
+# --- sources, sinks and incremental upkeep -----------------------------------------------
+
+
+def feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The typed delivery file, checked for the ten source columns."""
+    return require_columns(spark.read.parquet(table_path(source_dir, FEED)), SOURCE_COLUMNS, what=FEED)
+
+
+def ingest_transaction_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """History and deliveries as one all-text source table, published as a view."""
+    combined = M.combine_sources(staged(spark, source_dir), feed(spark, source_dir))
+    write_view(combined, SOURCE_VIEW)
+    return spark.table(SOURCE_VIEW)
+
+
+PRIOR_USER_COLUMNS = ("sk", "bk", "dt_ultima_transacao", "dt_primeira_transacao", "dt_incl_reg", "usr_incl_reg")
+
+
+def _register_prior_users(spark: SparkSession, source_dir: str) -> TableStore:
+    """Register the stored user dimension file as a catalog table (no copy)."""
+    store = job_store(spark, "stored")
+    store.point(PRIOR_USERS, table_path(source_dir, PRIOR_USERS))
+    return store
+
+
+def source_table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every row of the stored user dimension, read by name after the column check."""
+    store = _register_prior_users(spark, source_dir)
+    return store.read(PRIOR_USERS, required=PRIOR_USER_COLUMNS).select(*PRIOR_USER_COLUMNS)
+
+
+def sink_table_overwrite(spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG) -> DataFrame:
+    """Replace a stored user dimension (the prior one) with a fresh build, then read it back."""
+    store = job_store(spark, "sink")
+    prior = spark.read.parquet(table_path(source_dir, PRIOR_USERS)).select(*PRIOR_USER_COLUMNS)
+    store.replace(prior, P.USER)
+    return store.replace(P.dim_user(staged(spark, source_dir), cfg), P.USER)
+
+
+def sink_view(spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG) -> DataFrame:
+    """Store the fact, publish a view over the stored table and read through it."""
+    store = job_store(spark, "mart")
+    P.refresh_mart(spark, staged(spark, source_dir), store, cfg).collect()
+    view = store.publish_view("vw_" + P.FACT, P.FACT)
+    return spark.table(view)
+
+
+def unknown_member(spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG) -> DataFrame:
+    """Brand dimension of the delivery file, always with its unknown member."""
+    return M.feed_brand_dimension(feed(spark, source_dir), cfg)
+
+
+def append_dimension_members(spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG) -> DataFrame:
+    """Build the five small dimensions from the history, then append the delivery's new members."""
+    store = job_store(spark, "mart")
+    history = staged(spark, source_dir)
+    first = replace(cfg, load_date=FIRST_LOAD_DATE)
+    for t in M.SMALL_DIMENSIONS:
+        store.replace(P.dimension(history, t, first), t)
+    rows = M.feed_as_history_text(feed(spark, source_dir))
+    appended = M.append_feed_members(store, rows, cfg)
+    parts = [d.select(F.lit(t).alias("dimension"), "sk", "dt_incl_reg") for t, d in appended.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def merge_feed_into_user_dim(spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG) -> DataFrame:
+    """Widen the stored user dimension with the delivery's activity and add its new users."""
+    cfg = cfg.resolved()
+    store = job_store(spark, "users")
+    prior = spark.read.parquet(table_path(source_dir, PRIOR_USERS)).select(*PRIOR_USER_COLUMNS)
+    stored = store.replace(prior, P.USER)
+    rows = M.feed_as_history_text(feed(spark, source_dir))
+    return store.replace(M.merge_user_activity(stored, rows, cfg.load_date, cfg.audit_user), P.USER)
+
+
+def merge_feed_into_fact(spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG) -> DataFrame:
+    """Refresh the mart from the history, then merge the delivery file into it."""
+    store = job_store(spark, "mart")
+    M.initial_mart(spark, staged(spark, source_dir), store, replace(cfg, load_date=FIRST_LOAD_DATE))
+    rows = M.feed_as_history_text(feed(spark, source_dir))
+    return M.merge_rows_into_mart(spark, store, rows, cfg)
+
+
+def backfill_fact_by_month(spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG) -> DataFrame:
+    """The fact written month by month into a fresh folder, with a progress log."""
+    store = job_store(spark, "backfill")
+    target = f"{store.root}/{P.FACT}_por_mes"
+    return M.backfill_fact_by_month(spark, staged(spark, source_dir), store, target, cfg)
+
+
+def atomic_mart_publish(spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG) -> DataFrame:
+    """Publish a refreshed mart version behind one pointer; rows per table as readers see them."""
+    publisher = M.MartPublisher(spark, name=f"refined_dw_{uuid.uuid4().hex[:8]}")
+    version = publisher.publish(staged(spark, source_dir), cfg, version=uuid.uuid4().hex[:8])
+    current = publisher.current()
+    parts = [
+        publisher.read(t, current).select(F.lit(t).alias("table_name"), F.lit(current).alias("versao"))
+        for t in (*P.DIMENSION_TABLES, P.FACT)
+    ]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    assert current == version
+    return rows.groupBy("table_name", "versao").agg(F.count(F.lit(1)).alias("row_count"))

@@ -238,17 +238,19 @@ def fact_transactions(
     broadcast: Mapping[str, bool] | None = None,
     hot_users: Sequence[str] = (),
     keep: Sequence[str] = (),
+    ranked: bool = False,
 ) -> DataFrame:
     """The transaction fact: latest version, seven keys with unknown fallback.
 
     ``broadcast`` says per dimension whether its counted size allows a
     broadcast join; ``hot_users`` are user keys to resolve outside the
     shuffle (see ``lookup_key``). ``keep`` passes extra source columns of the
-    kept row through, after the fact columns.
+    kept row through, after the fact columns. With ``ranked`` the input
+    already holds one latest row per key and is not ranked again.
     """
     cfg = cfg.resolved()
     broadcast = dict(broadcast or {})
-    latest = latest_versions(staged, cfg)
+    latest = staged if ranked else latest_versions(staged, cfg)
     probes = probe_keys(cfg)
     f = latest
     # Bounded dimensions first; the user dimension, which grows with the data, last.
