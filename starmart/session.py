@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def local_session(cores: int = 8, app_name: str = "starmart") -> SparkSession:
+def local_session(cores: int = 8, app_name: str = "starmart", checkpoint_dir: str | None = None) -> SparkSession:
     """A single-machine session with the settings the jobs are tuned for."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -30,6 +30,8 @@ def local_session(cores: int = 8, app_name: str = "starmart") -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
+    if checkpoint_dir:
+        builder = builder.config(_CHECKPOINT_KEY, checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -37,13 +39,11 @@ def local_session(cores: int = 8, app_name: str = "starmart") -> SparkSession:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set locally only if unset."""
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="starmart-checkpoints-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
