@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,14 +32,19 @@ def latest_per_key(
 ) -> DataFrame:
     """Keep the first row per key under ``version_order``.
 
-    Shuffles once on all the keys together, so a hot value of one key is
-    spread by the other. The explicit repartition puts the top-1 limit after
-    the shuffle only: versions of one key rarely share an input split, so a
-    map-side limit would sort every split for almost no saving.
+    Computed as the maximum of an ordering struct (time, then tiebreak, then
+    the row), which aggregates map-side: each task sends at most one row per
+    key to the shuffle, so a key holding a large share of the rows costs no
+    more than any other. NULL is the lowest value in a struct comparison,
+    which is the descending, NULLs-last order; with ``null_time_wins`` a flag
+    put first makes a NULL time the greatest instead.
     """
-    w = Window.partitionBy(*keys).orderBy(*version_order(time, tiebreak, null_time_wins))
-    rn = "__version_rank"
-    return df.repartition(*keys).withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
+    fields = [F.col(time).isNull().alias("__time_missing")] if null_time_wins else []
+    fields += [F.col(time).alias("__time"), *[F.col(c).alias(f"__tiebreak{i}") for i, c in enumerate(tiebreak)]]
+    payload = [c for c in df.columns if c not in keys]
+    row = F.struct(*[F.col(c) for c in payload]).alias("__row")
+    best = df.groupBy(*keys).agg(F.max(F.struct(*fields, row)).alias("__latest"))
+    return best.select(*[F.col(c) if c in keys else F.col(f"__latest.__row.{c}").alias(c) for c in df.columns])
 
 
 def _ordering_struct(time: str, tiebreak: Sequence[str], payload: Sequence[Column]) -> Column:
