@@ -22,6 +22,7 @@ from starmart.config import SOURCE_COLUMNS, UNKNOWN_KEY, MartConfig
 from starmart.functions import text
 from starmart.functions.keys import surrogate_key
 from starmart.operators.dimensions import DimensionSpec, build_dimension
+from starmart.operators.lookups import fits_broadcast, lookup_key
 from starmart.plans import payments as P
 from starmart.session import checkpoint_root
 from starmart.sources.tables import TableStore, require_columns
@@ -118,26 +119,32 @@ def feed_brand_dimension(feed: DataFrame, cfg: MartConfig) -> DataFrame:
 # --- the fact through its latest-version table --------------------------------------------
 
 
-def _keys_match(left: DataFrame, right: DataFrame) -> F.Column:
+def _null_safe_match(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> F.Column:
     cond = None
-    for k in GROUP_KEYS:
+    for k in cols:
         term = left[k].eqNullSafe(right[k])
         cond = term if cond is None else cond & term
     return cond
 
 
-def merge_latest(latest: DataFrame, rows: DataFrame, cfg: MartConfig) -> DataFrame:
+def _bounded(df: DataFrame, cfg: MartConfig) -> DataFrame:
+    """df marked for broadcast when its counted rows are at most the broadcast limit."""
+    return F.broadcast(df) if fits_broadcast(df, cfg.broadcast_max_rows) else df
+
+
+def merge_latest(latest: DataFrame, rows: DataFrame, keys: DataFrame, cfg: MartConfig) -> DataFrame:
     """Latest version per key over (stored latest rows, new rows).
 
     The maximum is associative, so competing the new rows with the stored
     winners of their keys gives the same row as re-ranking all history.
-    Keys the new rows do not touch are passed through untouched.
+    Keys the new rows do not touch are passed through untouched; ``keys``
+    (the distinct keys of ``rows``) is broadcast when its size allows, so
+    the stored table is filtered map-side, without a shuffle.
     """
-    new = rows.select(*SOURCE_COLUMNS)
-    keys = new.select(*GROUP_KEYS).distinct()
-    touched = latest.join(keys, _keys_match(latest, keys), "left_semi")
-    untouched = latest.join(keys, _keys_match(latest, keys), "left_anti")
-    winners = P.latest_versions(touched.unionByName(new), cfg)
+    match = _null_safe_match(latest, keys, GROUP_KEYS)
+    touched = latest.join(keys, match, "left_semi")
+    untouched = latest.join(keys, match, "left_anti")
+    winners = P.latest_versions(touched.unionByName(rows.select(*SOURCE_COLUMNS)), cfg)
     return untouched.unionByName(winners.select(*SOURCE_COLUMNS))
 
 
@@ -156,20 +163,42 @@ def initial_mart(spark: SparkSession, history: DataFrame, store: TableStore, cfg
     return counts
 
 
+FACT_GRAIN = ("cd_transacao", P.FACT_KEYS[P.USER])
+
+
 def merge_rows_into_mart(spark: SparkSession, store: TableStore, rows: DataFrame, cfg: MartConfig) -> DataFrame:
     """Merge text-layout rows into a stored mart: members first, then the fact.
 
-    Returns the stored fact. Re-running with the same rows changes nothing.
+    Only the fact rows of the touched (transaction, user key) pairs are
+    rebuilt: dimension keys of existing members never change, so every other
+    fact row stays as stored and is copied without a join. The touched pairs
+    are broadcast when their counted size allows, so neither the stored
+    latest-version table nor the fact is shuffled. Returns the stored fact.
+    Re-running with the same rows changes nothing.
     """
     cfg = cfg.resolved()
     append_feed_members(store, rows, cfg)
     users = merge_user_activity(store.read(P.USER), rows, cfg.load_date, cfg.audit_user)
     store.replace(users, P.USER)
-    latest = store.replace(merge_latest(store.read(LATEST), rows, cfg), LATEST)
+    keys = _bounded(rows.select(*GROUP_KEYS).distinct(), cfg)
+    latest = store.replace(merge_latest(store.read(LATEST), rows, keys, cfg), LATEST)
     dims = {t: store.read(t) for t in P.DIMENSION_TABLES}
     counts = {t: d.count() for t, d in dims.items()}
-    fact = fact_from_latest(latest, dims, counts, latest, cfg)
-    return store.replace(fact, P.FACT)
+    user_key = P.FACT_KEYS[P.USER]
+    touched = _bounded(
+        lookup_key(
+            keys, dims[P.USER], P.probe_keys(cfg)[P.USER], user_key, unknown=UNKNOWN_KEY,
+            broadcast=counts[P.USER] <= cfg.broadcast_max_rows,
+        ).select(*FACT_GRAIN).distinct(),
+        cfg,
+    )
+    transactions = _bounded(keys.select("cd_transacao").distinct(), cfg)
+    candidates = latest.join(transactions, _null_safe_match(latest, transactions, ["cd_transacao"]), "left_semi")
+    rebuilt = fact_from_latest(candidates, dims, counts, candidates, cfg)
+    rebuilt = rebuilt.join(touched, _null_safe_match(rebuilt, touched, FACT_GRAIN), "left_semi")
+    stored = store.read(P.FACT)
+    kept = stored.join(touched, _null_safe_match(stored, touched, FACT_GRAIN), "left_anti")
+    return store.replace(kept.unionByName(rebuilt.select(*stored.columns)), P.FACT)
 
 
 # --- backfill by month --------------------------------------------------------------------
