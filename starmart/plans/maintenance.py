@@ -127,9 +127,8 @@ def _null_safe_match(left: DataFrame, right: DataFrame, cols: Sequence[str]) ->
     return cond
 
 
-def _bounded(df: DataFrame, cfg: MartConfig) -> DataFrame:
-    """df marked for broadcast when its counted rows are at most the broadcast limit."""
-    return F.broadcast(df) if fits_broadcast(df, cfg.broadcast_max_rows) else df
+def _bounded(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
 
 
 def merge_latest(latest: DataFrame, rows: DataFrame, keys: DataFrame, cfg: MartConfig) -> DataFrame:
@@ -180,19 +179,24 @@ def merge_rows_into_mart(spark: SparkSession, store: TableStore, rows: DataFrame
     append_feed_members(store, rows, cfg)
     users = merge_user_activity(store.read(P.USER), rows, cfg.load_date, cfg.audit_user)
     store.replace(users, P.USER)
-    keys = _bounded(rows.select(*GROUP_KEYS).distinct(), cfg)
+    keys = rows.select(*GROUP_KEYS).distinct()
+    # The touched pairs and transactions are never more rows than the touched keys.
+    small = fits_broadcast(keys, cfg.broadcast_max_rows)
+    keys = _bounded(keys, small)
     latest = store.replace(merge_latest(store.read(LATEST), rows, keys, cfg), LATEST)
     dims = {t: store.read(t) for t in P.DIMENSION_TABLES}
     counts = {t: d.count() for t, d in dims.items()}
-    user_key = P.FACT_KEYS[P.USER]
+    user_key, user_probe = P.FACT_KEYS[P.USER], P.probe_keys(cfg)[P.USER]
+    users = dims[P.USER]
+    if small:
+        # Only the members the touched keys can find: at most one per touched key.
+        probes = F.broadcast(keys.select(user_probe.alias("sk")).distinct())
+        users = users.join(probes, "sk", "left_semi")
     touched = _bounded(
-        lookup_key(
-            keys, dims[P.USER], P.probe_keys(cfg)[P.USER], user_key, unknown=UNKNOWN_KEY,
-            broadcast=counts[P.USER] <= cfg.broadcast_max_rows,
-        ).select(*FACT_GRAIN).distinct(),
-        cfg,
+        lookup_key(keys, users, user_probe, user_key, unknown=UNKNOWN_KEY, broadcast=small).select(*FACT_GRAIN).distinct(),
+        small,
     )
-    transactions = _bounded(keys.select("cd_transacao").distinct(), cfg)
+    transactions = _bounded(keys.select("cd_transacao").distinct(), small)
     candidates = latest.join(transactions, _null_safe_match(latest, transactions, ["cd_transacao"]), "left_semi")
     rebuilt = fact_from_latest(candidates, dims, counts, candidates, cfg)
     rebuilt = rebuilt.join(touched, _null_safe_match(rebuilt, touched, FACT_GRAIN), "left_semi")
