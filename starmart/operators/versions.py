@@ -39,12 +39,12 @@ def latest_per_key(
     which is the descending, NULLs-last order; with ``null_time_wins`` a flag
     put first makes a NULL time the greatest instead.
     """
-    fields = [F.col(time).isNull().alias("__time_missing")] if null_time_wins else []
-    fields += [F.col(time).alias("__time"), *[F.col(c).alias(f"__tiebreak{i}") for i, c in enumerate(tiebreak)]]
-    payload = [c for c in df.columns if c not in keys]
-    row = F.struct(*[F.col(c) for c in payload]).alias("__row")
-    best = df.groupBy(*keys).agg(F.max(F.struct(*fields, row)).alias("__latest"))
-    return best.select(*[F.col(c) if c in keys else F.col(f"__latest.__row.{c}").alias(c) for c in df.columns])
+    ordered = [time, *tiebreak]
+    flag = [F.col(time).isNull().alias("__time_missing")] if null_time_wins else []
+    rest = [c for c in df.columns if c not in keys and c not in ordered]
+    latest = F.struct(*flag, *[F.col(c) for c in ordered], *[F.col(c) for c in rest])
+    best = df.groupBy(*keys).agg(F.max(latest).alias("__latest"))
+    return best.select(*[F.col(c) if c in keys else F.col(f"__latest.{c}").alias(c) for c in df.columns])
 
 
 def _ordering_struct(time: str, tiebreak: Sequence[str], payload: Sequence[Column]) -> Column:
