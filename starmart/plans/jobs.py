@@ -623,7 +623,7 @@ def merge_feed_into_user_dim(spark: SparkSession, source_dir: str, cfg: MartConf
     prior = spark.read.parquet(table_path(source_dir, PRIOR_USERS)).select(*PRIOR_USER_COLUMNS)
     stored = store.replace(prior, P.USER)
     rows = M.feed_as_history_text(feed(spark, source_dir))
-    return store.replace(M.merge_user_activity(stored, rows, cfg.load_date, cfg.audit_user), P.USER)
+    return store.replace(M.merge_user_activity(stored, rows, cfg.load_date, cfg.audit_user, cfg.broadcast_max_rows), P.USER)
 
 
 def merge_feed_into_fact(spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG) -> DataFrame:

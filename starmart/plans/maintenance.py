@@ -80,13 +80,17 @@ def append_feed_members(store: TableStore, rows: DataFrame, cfg: MartConfig, tab
     return {t: append_members(store, t, P.dimension(rows, t, cfg)) for t in tables}
 
 
-def merge_user_activity(prior: DataFrame, rows: DataFrame, load_date: dt.date, user: str) -> DataFrame:
+def merge_user_activity(prior: DataFrame, rows: DataFrame, load_date: dt.date, user: str, broadcast_max_rows: int = 200_000) -> DataFrame:
     """Widen stored users' date spans with new activity and add new users.
 
     ``rows`` are text-layout transactions; rows with a blank user or a NULL
     time are ignored. Rows whose dates change, and new users, are stamped
     with the load date and user; every other row, the unknown member
     included, stays exactly as stored.
+
+    The activity of a delivery is usually far smaller than the stored
+    dimension; when its counted size allows it is broadcast, so the stored
+    users are joined map-side and never shuffled.
     """
     day = text.event_date_text("dt_hr_transacao")
     activity = (
@@ -94,7 +98,13 @@ def merge_user_activity(prior: DataFrame, rows: DataFrame, load_date: dt.date, u
         .groupBy(F.col("cd_usuario").alias("bk"))
         .agg(F.min(day).alias("new_first"), F.max(day).alias("new_last"))
     )
-    j = prior.join(activity, "bk", "full_outer")
+    if fits_broadcast(activity, broadcast_max_rows):
+        known = prior.join(F.broadcast(activity), "bk", "left")
+        seen = F.broadcast(prior.join(F.broadcast(activity.select("bk")), "bk", "left_semi").select("bk"))
+        new = activity.join(seen, "bk", "left_anti")
+        j = known.unionByName(new, allowMissingColumns=True)
+    else:
+        j = prior.join(activity, "bk", "full_outer")
     first = F.least("dt_primeira_transacao", "new_first")
     last = F.greatest("dt_ultima_transacao", "new_last")
     is_new = F.col("sk").isNull()
@@ -177,7 +187,7 @@ def merge_rows_into_mart(spark: SparkSession, store: TableStore, rows: DataFrame
     """
     cfg = cfg.resolved()
     append_feed_members(store, rows, cfg)
-    users = merge_user_activity(store.read(P.USER), rows, cfg.load_date, cfg.audit_user)
+    users = merge_user_activity(store.read(P.USER), rows, cfg.load_date, cfg.audit_user, cfg.broadcast_max_rows)
     store.replace(users, P.USER)
     keys = rows.select(*GROUP_KEYS).distinct()
     # The touched pairs and transactions are never more rows than the touched keys.
