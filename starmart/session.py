@@ -15,6 +15,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Streaming state kept in RocksDB on local disk, checkpointed to the shared folder:
+# state larger than memory (one entry per user or per distinct row) stays off the heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def local_session(cores: int = 8, app_name: str = "starmart", checkpoint_dir: str | None = None) -> SparkSession:
@@ -29,6 +32,7 @@ def local_session(cores: int = 8, app_name: str = "starmart", checkpoint_dir: st
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     )
     if checkpoint_dir:
         builder = builder.config(_CHECKPOINT_KEY, checkpoint_dir)
