@@ -499,6 +499,12 @@ def monthly_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.monthly_year_over_year(h.fact, h.table(P.CALENDAR), h.broadcast)
 
 
+def hourly_amount_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When transactions happen: count and amount per weekday and hour of day."""
+    h = stored_mart(spark, source_dir)
+    return R.hourly_amount_profile(h.fact, h.table(P.CALENDAR), h.broadcast)
+
+
 def top_cities_per_state(spark: SparkSession, source_dir: str) -> DataFrame:
     h = stored_mart(spark, source_dir)
     return R.top_cities_per_state(h.fact, h.table(P.LOCATION), h.broadcast[P.LOCATION])

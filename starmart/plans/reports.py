@@ -248,3 +248,21 @@ def unknown_member_rates(fact: DataFrame) -> DataFrame:
         F.col("n_rows").cast("bigint").alias("n_rows"),
         share.cast("double").alias("share_unknown"),
     )
+
+
+def hourly_amount_profile(fact: DataFrame, calendar: DataFrame, broadcast: dict[str, bool]) -> DataFrame:
+    """Transactions and amount by weekday (0 = Sunday) and hour of day of the event.
+
+    Reduced to (day key, hour) on the fact first, so the calendar join sees
+    at most 24 rows per day; rows without a known day are left out, and an
+    unreadable hour is a group of its own (NULL).
+    """
+    hour = F.substring("hr_transacao", 1, 2).try_cast("int")
+    per_day = known_dates(fact).groupBy("dm_tempo_sk", hour.alias("nr_hora")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("vl_transacao").alias("a")
+    )
+    joined = _join_dim(per_day, "dm_tempo_sk", calendar, broadcast[P.CALENDAR], "dt_data")
+    return joined.groupBy((F.dayofweek("dt_data") - 1).alias("nr_dia_semana"), "nr_hora").agg(
+        F.sum("n").cast("bigint").alias("n_transactions"),
+        F.coalesce(F.sum("a"), F.lit(0.0)).alias("amount"),
+    )
