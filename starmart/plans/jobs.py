@@ -622,6 +622,13 @@ def append_dimension_members(spark: SparkSession, source_dir: str, cfg: MartConf
     return out
 
 
+def dimension_member_growth(spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG) -> DataFrame:
+    """How many members each delivery lot adds to the five small dimensions of the history."""
+    history = staged(spark, source_dir)
+    stored = {t: P.dimension(history, t, cfg) for t in M.SMALL_DIMENSIONS}
+    return M.new_members_by_lot(stored, feed(spark, source_dir), cfg.broadcast_max_rows)
+
+
 def merge_feed_into_user_dim(spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG) -> DataFrame:
     """Widen the stored user dimension with the delivery's activity and add its new users."""
     cfg = cfg.resolved()

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from starmart.config import SOURCE_COLUMNS, UNKNOWN_KEY, MartConfig
 from starmart.functions import text
 from starmart.functions.keys import surrogate_key
+from starmart.operators.cleaning import drop_blank
 from starmart.operators.dimensions import DimensionSpec, build_dimension
 from starmart.operators.lookups import fits_broadcast, lookup_key
 from starmart.plans import payments as P
@@ -35,12 +36,13 @@ SMALL_DIMENSIONS = (P.BRAND, P.STATUS, P.LOCATION, P.CAPTURE, P.PAYMENT)
 FEED_EXTRA_COLUMNS = ("dt_recebimento", "nr_lote")
 
 
-def feed_as_history_text(feed: DataFrame) -> DataFrame:
+def feed_as_history_text(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed delivery rows in the history's all-text layout (ten string columns).
 
     Codes become plain digits, the event time ``yyyy-MM-dd HH:mm:ss.SSS`` of
     its wall-clock value (no zone shift, digits after the milliseconds
     dropped), the amount plain text with two decimals. NULL stays NULL.
+    ``keep`` names delivery columns passed through unchanged after the ten.
     """
     require_columns(feed, SOURCE_COLUMNS, what="delivery")
     return feed.select(
@@ -49,6 +51,7 @@ def feed_as_history_text(feed: DataFrame) -> DataFrame:
         text.timestamp_ntz_text("dt_hr_transacao").alias("dt_hr_transacao"),
         text.decimal_text("vlr_transacao", 2).alias("vlr_transacao"),
         *[F.col(c).cast("string").alias(c) for c in SOURCE_COLUMNS[4:]],
+        *[F.col(c) for c in keep],
     )
 
 
@@ -119,6 +122,39 @@ def merge_user_activity(prior: DataFrame, rows: DataFrame, load_date: dt.date, u
     )
 
 
+def new_members_by_lot(stored: dict[str, DataFrame], deliveries: DataFrame, broadcast_max_rows: int, tables: Sequence[str] = SMALL_DIMENSIONS) -> DataFrame:
+    """Per small dimension and delivery lot, the members that lot brings first.
+
+    A delivered row's member is what the dimension would build from it (same
+    blank and placeholder rules, same key). Each member not yet stored is
+    credited to the lot of its earliest receipt (then lowest lot number).
+    Reduced per member on the map side before the shuffle; the stored
+    dimension is broadcast when its counted size allows.
+    """
+    rows = feed_as_history_text(deliveries, keep=FEED_EXTRA_COLUMNS)
+    parts = []
+    for table in tables:
+        spec = P.DIMENSIONS[table]
+        members = drop_blank(rows, spec.natural)
+        for sentinel in spec.sentinels:
+            for c in spec.natural:
+                members = members.where(F.col(c) != F.lit(sentinel))
+        first = members.groupBy(spec.probe_key().alias("sk")).agg(F.min(F.struct("dt_recebimento", "nr_lote")).alias("first"))
+        known = stored[table].select("sk")
+        if fits_broadcast(known, broadcast_max_rows):
+            known = F.broadcast(known)
+        new = first.join(known, "sk", "left_anti")
+        parts.append(
+            new.groupBy(F.col("first.nr_lote").alias("nr_lote"))
+            .agg(F.count(F.lit(1)).alias("n_new_members"))
+            .select(F.lit(table).alias("dimension"), "nr_lote", "n_new_members")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def feed_brand_dimension(feed: DataFrame, cfg: MartConfig) -> DataFrame:
     """Brand dimension of a delivery: every present brand text is a member ('<null>' too)."""
     cfg = cfg.resolved()
