@@ -1,6 +1,6 @@
-"""Streaming jobs over delivery files built here, landed in rounds.
+"""Streaming jobs over delivery files built here, landed in two waves.
 
-Each result after the last round must equal the same rule applied to all
+Each result after the last wave must equal the same rule applied to all
 delivered rows at once, however the rows were cut into files and batches.
 """
 
@@ -45,7 +45,7 @@ def _row(tx, user, event, amount, brand, received, lot):
     )
 
 
-ROUNDS = [
+WAVES = [
     [
         _row(1, 10, T0, "10.00", "visa", T0 + dt.timedelta(hours=1), 1),
         _row(1, 10, T0, "10.00", "visa", T0 + dt.timedelta(hours=2), 2),  # re-sent copy
@@ -55,29 +55,29 @@ ROUNDS = [
     [
         _row(4, 11, T0 - dt.timedelta(days=5), "1.50", "visa", T0 + dt.timedelta(days=1), 3),  # late
         _row(5, 12, T0 + dt.timedelta(days=1), None, None, T0 + dt.timedelta(days=1, hours=1), 3),
-        _row(1, 10, T0, "10.00", "visa", T0 + dt.timedelta(hours=3), 3),  # copy in a later round
+        _row(1, 10, T0, "10.00", "visa", T0 + dt.timedelta(hours=3), 3),  # copy in a later wave
         _row(6, 12, T0 + dt.timedelta(days=1, seconds=1), "2.25", "visa", T0 + dt.timedelta(days=2, seconds=2, microseconds=999), 4),
     ],
 ]
 
 
-def _land(spark, landing, round_no):
-    spark.createDataFrame(ROUNDS[round_no], DELIVERY_SCHEMA).repartition(2).write.parquet(f"{landing}/round-{round_no}")
+def _land(spark, landing, wave):
+    spark.createDataFrame(WAVES[wave], DELIVERY_SCHEMA).repartition(2).write.parquet(f"{landing}/wave-{wave}")
 
 
 def _all_rows(spark):
-    return spark.createDataFrame([r for rnd in ROUNDS for r in rnd], DELIVERY_SCHEMA)
+    return spark.createDataFrame([r for rnd in WAVES for r in rnd], DELIVERY_SCHEMA)
 
 
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def _run_rounds(spark, scratch, transform, keys, name):
+def _run_waves(spark, scratch, transform, keys, name):
     landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, name)
     result = None
-    for round_no in (0, 1):
-        _land(spark, landing, round_no)
+    for wave in (0, 1):
+        _land(spark, landing, wave)
         stream = delivery_stream(spark, f"{landing}/*", files_per_batch=1, schema=DELIVERY_SCHEMA)
         result = run_keyed(spark, transform(stream), keys, root, name)
     return result, landing, root
@@ -93,12 +93,12 @@ def _run_rounds(spark, scratch, transform, keys, name):
     ],
 )
 def test_keyed_stream_equals_batch_rule(spark, scratch, transform, keys):
-    result, _, _ = _run_rounds(spark, scratch, transform, keys, transform.__name__)
+    result, _, _ = _run_waves(spark, scratch, transform, keys, transform.__name__)
     assert _rows(result) == _rows(transform(_all_rows(spark)))
 
 
 def test_brand_totals_rules(spark, scratch):
-    result, _, _ = _run_rounds(spark, scratch, brand_daily_totals, ["event_date", "bd_cartao"], "totals")
+    result, _, _ = _run_waves(spark, scratch, brand_daily_totals, ["event_date", "bd_cartao"], "totals")
     got = {(r["event_date"], r["bd_cartao"]): (r["n_rows"], r["amount"]) for r in result.collect()}
     # The late row (received five days after) and the row without a time are left out.
     assert got == {
@@ -110,7 +110,7 @@ def test_brand_totals_rules(spark, scratch):
 
 
 def test_batch_lag_rules(spark, scratch):
-    result, _, _ = _run_rounds(spark, scratch, batch_lag, ["nr_lote"], "lag")
+    result, _, _ = _run_waves(spark, scratch, batch_lag, ["nr_lote"], "lag")
     got = {r["nr_lote"]: (r["n_rows"], r["n_late"], r["max_lag_seconds"]) for r in result.collect()}
     assert got[1] == (3, 0, 3600)
     assert got[3] == (3, 1, 6 * 86400)
@@ -118,14 +118,14 @@ def test_batch_lag_rules(spark, scratch):
 
 
 def test_dedup_keeps_earliest_receipt(spark, scratch):
-    result, _, _ = _run_rounds(spark, scratch, first_arrivals, list(DELIVERY_SCHEMA.fieldNames()[:10]), "dedup")
+    result, _, _ = _run_waves(spark, scratch, first_arrivals, list(DELIVERY_SCHEMA.fieldNames()[:10]), "dedup")
     kept = [r for r in result.collect() if r["cd_transacao"] == 1]
     assert len(kept) == 1 and kept[0]["nr_lote"] == 1
     assert result.count() == 6
 
 
 def test_rerun_without_new_files_changes_nothing(spark, scratch):
-    first, landing, root = _run_rounds(spark, scratch, user_activity, ["cd_usuario"], "activity")
+    first, landing, root = _run_waves(spark, scratch, user_activity, ["cd_usuario"], "activity")
     before = _rows(first)
     stream = delivery_stream(spark, f"{landing}/*", files_per_batch=1, schema=DELIVERY_SCHEMA)
     again = run_keyed(spark, user_activity(stream), ["cd_usuario"], root, "activity")
@@ -135,13 +135,13 @@ def test_rerun_without_new_files_changes_nothing(spark, scratch):
 def test_quarantine_routes_every_row_once(spark, scratch):
     landing = os.path.join(scratch, "landing")
     clean = bad = None
-    for round_no in (0, 1):
-        _land(spark, landing, round_no)
+    for wave in (0, 1):
+        _land(spark, landing, wave)
         stream = delivery_stream(spark, f"{landing}/*", files_per_batch=1, schema=DELIVERY_SCHEMA)
         clean, bad = quarantine(spark, stream, os.path.join(scratch, "q"))
     reasons = sorted((r["cd_transacao"], r["reason"]) for r in bad.collect())
     assert reasons == [(2, "missing_user"), (3, "missing_time"), (5, "missing_amount")]
-    assert clean.count() == sum(len(r) for r in ROUNDS) - 3
+    assert clean.count() == sum(len(r) for r in WAVES) - 3
 
 
 def test_delivery_without_required_column_is_rejected(spark, scratch):
