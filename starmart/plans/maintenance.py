@@ -203,9 +203,7 @@ def fact_from_latest(
 
 def initial_mart(spark: SparkSession, history: DataFrame, store: TableStore, cfg: MartConfig) -> dict[str, int]:
     """Full refresh plus the stored latest-version table the merges start from."""
-    counts = {r["table_name"]: r["row_count"] for r in P.refresh_mart(spark, history, store, cfg).collect()}
-    store.replace(P.latest_versions(history, cfg).select(*SOURCE_COLUMNS), LATEST)
-    return counts
+    return {r["table_name"]: r["row_count"] for r in P.refresh_mart(spark, history, store, cfg, latest_table=LATEST).collect()}
 
 
 FACT_GRAIN = ("cd_transacao", P.FACT_KEYS[P.USER])

@@ -328,17 +328,26 @@ def store_dimensions(
     return {t: d for t, d, _, _ in results}, {t: n for t, _, n, _ in results}
 
 
-def refresh_mart(spark: SparkSession, staged: DataFrame, store: TableStore, cfg: MartConfig) -> DataFrame:
+def refresh_mart(
+    spark: SparkSession, staged: DataFrame, store: TableStore, cfg: MartConfig, latest_table: str | None = None
+) -> DataFrame:
     """Full refresh: seven dimensions, key checks, then the fact from the stored dimensions.
 
     Every table is replaced whole through a new version folder, so a rerun
-    after a stop part-way leaves the same eight tables. Returns the rows now
+    after a stop part-way leaves the same eight tables. With ``latest_table``
+    the latest version of each (user, transaction) is also stored under that
+    name and the fact is derived from it, so incremental merges start from
+    it without ranking the history a second time. Returns the rows now
     stored per table.
     """
     cfg = cfg.resolved()
     stored, counts = store_dimensions(spark, staged, store, cfg)
     broadcast, hot = lookup_plan(staged, counts, cfg)
-    fact = fact_transactions(staged, stored, cfg, broadcast=broadcast, hot_users=hot)
+    if latest_table:
+        latest = store.replace(latest_versions(staged, cfg).select(*SOURCE_COLUMNS), latest_table)
+        fact = fact_transactions(latest, stored, cfg, broadcast=broadcast, hot_users=hot, ranked=True)
+    else:
+        fact = fact_transactions(staged, stored, cfg, broadcast=broadcast, hot_users=hot)
     counts[FACT] = store.replace(fact, FACT).count()
     rows = [(t, counts[t]) for t in (*DIMENSION_TABLES, FACT)]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
