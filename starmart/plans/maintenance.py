@@ -70,11 +70,15 @@ def append_members(store: TableStore, table: str, candidates: DataFrame) -> Data
     """Add candidate rows whose sk is not stored yet; stored rows stay unchanged.
 
     The anti-join makes the step idempotent: appending the same candidates
-    again finds nothing new.
+    again finds nothing new. New members are kept once (checkpointed) so the
+    table is rewritten only when there are some.
     """
     stored = store.read(table)
-    new = candidates.join(stored.select("sk"), "sk", "left_anti")
-    return store.replace(stored.unionByName(new.select(*stored.columns)), table)
+    checkpoint_root(store.spark)
+    new = candidates.join(stored.select("sk"), "sk", "left_anti").select(*stored.columns).checkpoint(eager=True)
+    if new.isEmpty():
+        return stored
+    return store.replace(stored.unionByName(new), table)
 
 
 def append_feed_members(store: TableStore, rows: DataFrame, cfg: MartConfig, tables: Sequence[str] = SMALL_DIMENSIONS) -> dict[str, DataFrame]:
