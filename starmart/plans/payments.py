@@ -109,8 +109,26 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stage_transactions(raw: DataFrame) -> DataFrame:
-    """Staging: every row and column unchanged, after the required-column check."""
-    return require_columns(raw, SOURCE_COLUMNS, what="transaction source").select("*")
+    """Staging: every row and column unchanged, after the required-column check.
+
+    The mart slices and orders the source columns as text. A source that
+    types them (integer codes, a real timestamp, a numeric amount) is
+    brought to that text first: the time as ``yyyy-MM-dd HH:mm:ss.SSS`` (a
+    plain cast would drop trailing zeros of the fraction), the rest by cast.
+    """
+    require_columns(raw, SOURCE_COLUMNS, what="transaction source")
+    types = dict(raw.dtypes)
+    as_text = {}
+    for c in SOURCE_COLUMNS:
+        if types[c] == "string":
+            continue
+        if types[c] == "timestamp_ntz":
+            as_text[c] = text.timestamp_ntz_text(c)
+        elif types[c] == "timestamp":
+            as_text[c] = F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss.SSS")
+        else:
+            as_text[c] = F.col(c).cast("string")
+    return raw.withColumns(as_text) if as_text else raw.select("*")
 
 
 def dimension(staged: DataFrame, table: str, cfg: MartConfig) -> DataFrame:
