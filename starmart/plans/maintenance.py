@@ -265,6 +265,20 @@ def _finished_months(spark: SparkSession, progress_path: str) -> set[str]:
         raise
 
 
+# Progress-log entry that marks the ranked fact as staged.
+_STAGED_MARK = "staged"
+# Stored layout of the fact by month; the month is read as text, never inferred as a number.
+FACT_BY_MONTH_SCHEMA = (
+    "cd_transacao string, dm_tempo_sk string, dm_bnd_cartao_sk string, dm_est_transacao_sk string, "
+    "dm_loc_geografica_sk string, dm_mtd_captura_sk string, dm_mtd_pagamento_sk string, "
+    "hr_transacao string, vl_transacao double, dm_usuario_sk string, mes string"
+)
+
+
+def _log_progress(spark: SparkSession, progress: str, entries: Sequence[str]) -> None:
+    spark.createDataFrame([(m,) for m in entries], "mes string").write.mode("append").parquet(progress)
+
+
 def backfill_fact_by_month(
     spark: SparkSession,
     history: DataFrame,
@@ -276,22 +290,26 @@ def backfill_fact_by_month(
     """Write the fact as one part per event month (``mes``), a few months per job.
 
     The latest versions are ranked once over the whole history (a group's
-    kept row decides its month) and checkpointed, so each step only copies
-    its months. Finished months are logged; a rerun after a stop skips them
-    and starts at the first unfinished month. Each step overwrites only the
-    month partitions it writes.
+    kept row decides its month) and staged partitioned by month, so each
+    step reads only its own months. The progress log records the staging
+    and every finished month: a rerun after a stop reuses the staging,
+    skips finished months and starts at the first unfinished one. Each step
+    overwrites only the month partitions it writes.
     """
     cfg = cfg.resolved()
-    stored, counts = P.store_dimensions(spark, history, store, cfg)
-    broadcast, hot = P.lookup_plan(history, counts, cfg)
-    fact = P.fact_transactions(history, stored, cfg, broadcast=broadcast, hot_users=hot)
-    month = F.when(F.col("dm_tempo_sk") == F.lit(UNKNOWN_KEY), F.lit(UNKNOWN_KEY)).otherwise(F.substring("dm_tempo_sk", 1, 6))
-    checkpoint_root(spark)
-    by_month = fact.withColumn("mes", month).checkpoint(eager=True)
+    progress, staging = f"{target}_progress", f"{target}_staging"
+    done = _finished_months(spark, progress)
+    if _STAGED_MARK not in done:
+        stored, counts = P.store_dimensions(spark, history, store, cfg)
+        broadcast, hot = P.lookup_plan(history, counts, cfg)
+        fact = P.fact_transactions(history, stored, cfg, broadcast=broadcast, hot_users=hot)
+        month = F.when(F.col("dm_tempo_sk") == F.lit(UNKNOWN_KEY), F.lit(UNKNOWN_KEY)).otherwise(F.substring("dm_tempo_sk", 1, 6))
+        fact.withColumn("mes", month).write.mode("overwrite").partitionBy("mes").parquet(staging)
+        _log_progress(spark, progress, [_STAGED_MARK])
+    by_month = spark.read.schema(FACT_BY_MONTH_SCHEMA).parquet(staging)
     # Months are bounded by the calendar (years * 12) plus the unknown month.
-    months = [r["mes"] for r in by_month.select("mes").distinct().orderBy("mes").collect()]
-    progress = f"{target}_progress"
-    todo = [m for m in months if m not in _finished_months(spark, progress)]
+    months = sorted(r["mes"] for r in by_month.select("mes").distinct().collect())
+    todo = [m for m in months if m not in done]
     for i in range(0, len(todo), months_per_step):
         chunk = todo[i : i + months_per_step]
         (
@@ -301,9 +319,8 @@ def backfill_fact_by_month(
             .partitionBy("mes")
             .parquet(target)
         )
-        spark.createDataFrame([(m,) for m in chunk], "mes string").write.mode("append").parquet(progress)
-    schema = by_month.schema
-    return spark.read.schema(schema).parquet(target).select(*P.FACT_COLUMNS, "mes")
+        _log_progress(spark, progress, chunk)
+    return spark.read.schema(FACT_BY_MONTH_SCHEMA).parquet(target).select(*P.FACT_COLUMNS, "mes")
 
 
 # --- atomic publication -------------------------------------------------------------------

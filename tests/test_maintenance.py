@@ -56,3 +56,17 @@ def test_merging_the_same_delivery_twice_changes_nothing(spark, small_dir):
     once = sorted(map(tuple, M.merge_rows_into_mart(spark, store, rows, JOB_CONFIG).collect()), key=repr)
     twice = sorted(map(tuple, M.merge_rows_into_mart(spark, store, rows, JOB_CONFIG).collect()), key=repr)
     assert once == twice
+
+
+def test_backfill_resumes_without_redoing_finished_months(spark, small_dir):
+    store = jobs.job_store(spark, "backfill")
+    target = f"{store.root}/fact_by_month"
+    history = jobs.staged(spark, small_dir)
+    first = M.backfill_fact_by_month(spark, history, store, target, JOB_CONFIG, months_per_step=5)
+    rows = sorted(map(tuple, first.collect()), key=repr)
+    logged = M._finished_months(spark, f"{target}_progress")
+    # A rerun finds every month done and the staging recorded: it writes nothing and reads the same rows.
+    again = M.backfill_fact_by_month(spark, history, store, target, JOB_CONFIG, months_per_step=5)
+    assert sorted(map(tuple, again.collect()), key=repr) == rows
+    assert M._finished_months(spark, f"{target}_progress") == logged
+    assert {r[-1] for r in rows} <= logged
