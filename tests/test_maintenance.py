@@ -9,6 +9,7 @@ import compare
 from starmart.config import JOB_CONFIG
 from starmart.plans import jobs
 from starmart.plans import maintenance as M
+from starmart.plans import payments as P
 from starmart.plans.reference_sql import reference_sql
 
 
@@ -70,3 +71,13 @@ def test_backfill_resumes_without_redoing_finished_months(spark, small_dir):
     assert sorted(map(tuple, again.collect()), key=repr) == rows
     assert M._finished_months(spark, f"{target}_progress") == logged
     assert {r[-1] for r in rows} <= logged
+
+
+def test_refreshing_twice_gives_the_same_tables(spark, small_dir):
+    store = jobs.job_store(spark, "refresh_twice")
+    history = jobs.staged(spark, small_dir)
+    first = {r["table_name"]: r["row_count"] for r in P.refresh_mart(spark, history, store, JOB_CONFIG).collect()}
+    fact = sorted(map(tuple, store.read(P.FACT).collect()), key=repr)
+    second = {r["table_name"]: r["row_count"] for r in P.refresh_mart(spark, history, store, JOB_CONFIG).collect()}
+    assert first == second
+    assert sorted(map(tuple, store.read(P.FACT).collect()), key=repr) == fact
