@@ -18,7 +18,7 @@ from starmart.config import SOURCE_COLUMNS, UNKNOWN_KEY, VERSION_TIEBREAK, MartC
 from starmart.functions import text
 from starmart.functions.keys import surrogate_key
 from starmart.operators import calendar as cal
-from starmart.operators.checks import CheckFailed, check_dimension_keys
+from starmart.operators.checks import CheckFailed
 from starmart.operators.cleaning import drop_blank, with_audit
 from starmart.operators.dimensions import DimensionSpec, activity_span, build_dimension, with_unknown_member
 from starmart.operators.lookups import hot_keys, lookup_key
@@ -333,16 +333,23 @@ def store_dimensions(
     cfg = cfg.resolved()
     built = build_dimensions(spark, staged, cfg)
 
-    def store_one(table: str) -> tuple[str, DataFrame, int, list]:
+    def store_one(table: str) -> tuple[str, DataFrame, int, bool]:
         stored = store.replace(built[table], table)
-        violations = check_dimension_keys({table: stored}).collect()
-        return table, stored, stored.count(), violations
+        # One pass gives the row count and both key checks: no sk twice, one unknown member.
+        per_key = stored.groupBy("sk").agg(F.count(F.lit(1)).alias("n"))
+        summary = per_key.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.max("n"), F.lit(0)).alias("most"),
+            F.coalesce(F.sum(F.when(F.col("sk") == F.lit(UNKNOWN_KEY), F.col("n"))), F.lit(0)).alias("unknown"),
+        ).first()
+        failed = summary["most"] > 1 or summary["unknown"] != 1
+        return table, stored, int(summary["rows"]), failed
 
     with ThreadPoolExecutor(max_workers=len(DIMENSION_TABLES)) as pool:
         results = list(pool.map(store_one, DIMENSION_TABLES))
-    bad = sorted(t for t, _, _, v in results if v)
+    bad = sorted(t for t, _, _, failed in results if failed)
     if bad:
-        raise CheckFailed(f"surrogate keys repeat in {', '.join(bad)}; the fact was not written")
+        raise CheckFailed(f"key check failed in {', '.join(bad)} (an sk repeats or the unknown member is not there exactly once); the fact was not written")
     return {t: d for t, d, _, _ in results}, {t: n for t, _, n, _ in results}
 
 
