@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,9 +83,14 @@ def append_members(store: TableStore, table: str, candidates: DataFrame) -> Data
 
 
 def append_feed_members(store: TableStore, rows: DataFrame, cfg: MartConfig, tables: Sequence[str] = SMALL_DIMENSIONS) -> dict[str, DataFrame]:
-    """Append members first seen in ``rows`` (text layout) to the small dimensions."""
+    """Append members first seen in ``rows`` (text layout) to the small dimensions.
+
+    The dimensions are independent, so their appends run as concurrent Spark jobs.
+    """
     cfg = cfg.resolved()
-    return {t: append_members(store, t, P.dimension(rows, t, cfg)) for t in tables}
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        appended = list(pool.map(lambda t: append_members(store, t, P.dimension(rows, t, cfg)), tables))
+    return dict(zip(tables, appended))
 
 
 def merge_user_activity(prior: DataFrame, rows: DataFrame, load_date: dt.date, user: str, broadcast_max_rows: int = 200_000) -> DataFrame:
