@@ -13,6 +13,7 @@ import os
 import pytest
 
 from starmart.sources.tables import MissingColumnsError
+from starmart.streaming.deliveries import read_batches, write_batch
 from starmart.streaming import (
     DELIVERY_SCHEMA,
     batch_lag,
@@ -149,3 +150,14 @@ def test_delivery_without_required_column_is_rejected(spark, scratch):
     _all_rows(spark).drop("vlr_transacao").write.parquet(landing)
     with pytest.raises(MissingColumnsError):
         delivery_stream(spark, landing)
+
+
+def test_replayed_batch_overwrites_its_own_folder(spark, scratch):
+    rows = _all_rows(spark)
+    root = os.path.join(scratch, "log")
+    write_batch(rows, root, 0)
+    write_batch(rows, root, 0)  # the same micro-batch, replayed after a failure
+    write_batch(rows.limit(2), root, 1)
+    stored = read_batches(spark, root, DELIVERY_SCHEMA)
+    assert stored.count() == rows.count() + 2
+    assert sorted(r["batch_id"] for r in stored.select("batch_id").distinct().collect()) == [0, 1]
