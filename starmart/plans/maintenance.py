@@ -307,8 +307,8 @@ def backfill_fact_by_month(
     done = _finished_months(spark, progress)
     if _STAGED_MARK not in done:
         stored, counts = P.store_dimensions(spark, history, store, cfg)
-        broadcast, hot = P.lookup_plan(history, counts, cfg)
-        fact = P.fact_transactions(history, stored, cfg, broadcast=broadcast, hot_users=hot)
+        broadcast = {t: counts[t] <= cfg.broadcast_max_rows for t in P.DIMENSION_TABLES}
+        fact = P.fact_transactions(history, stored, cfg, broadcast=broadcast, users_complete=True)
         month = F.when(F.col("dm_tempo_sk") == F.lit(UNKNOWN_KEY), F.lit(UNKNOWN_KEY)).otherwise(F.substring("dm_tempo_sk", 1, 6))
         fact.withColumn("mes", month).write.mode("overwrite").partitionBy("mes").parquet(staging)
         _log_progress(spark, progress, [_STAGED_MARK])

@@ -257,6 +257,7 @@ def fact_transactions(
     hot_users: Sequence[str] = (),
     keep: Sequence[str] = (),
     ranked: bool = False,
+    users_complete: bool = False,
 ) -> DataFrame:
     """The transaction fact: latest version, seven keys with unknown fallback.
 
@@ -265,6 +266,12 @@ def fact_transactions(
     shuffle (see ``lookup_key``). ``keep`` passes extra source columns of the
     kept row through, after the fact columns. With ``ranked`` the input
     already holds one latest row per key and is not ranked again.
+
+    ``users_complete`` states that the user dimension was built from these
+    rows (or more): every present user is a member and nothing else is. The
+    user key is then computed (the key of a present user, else the unknown
+    member) instead of joined, which gives the same keys without a second
+    shuffle of the fact against a dimension that grows with the data.
     """
     cfg = cfg.resolved()
     broadcast = dict(broadcast or {})
@@ -273,6 +280,10 @@ def fact_transactions(
     f = latest
     # Bounded dimensions first; the user dimension, which grows with the data, last.
     for table in (CALENDAR, BRAND, STATUS, LOCATION, CAPTURE, PAYMENT, USER):
+        if table == USER and users_complete:
+            user_key = F.when(text.is_present("cd_usuario"), probes[USER]).otherwise(F.lit(UNKNOWN_KEY))
+            f = f.withColumn(FACT_KEYS[USER], user_key)
+            continue
         f = lookup_key(
             f,
             dims[table],
@@ -367,12 +378,13 @@ def refresh_mart(
     """
     cfg = cfg.resolved()
     stored, counts = store_dimensions(spark, staged, store, cfg)
-    broadcast, hot = lookup_plan(staged, counts, cfg)
+    # The user dimension was just built from these rows, so user keys need no join (and no hot keys).
+    broadcast = {t: counts[t] <= cfg.broadcast_max_rows for t in DIMENSION_TABLES}
     if latest_table:
         latest = store.replace(latest_versions(staged, cfg).select(*SOURCE_COLUMNS), latest_table)
-        fact = fact_transactions(latest, stored, cfg, broadcast=broadcast, hot_users=hot, ranked=True)
+        fact = fact_transactions(latest, stored, cfg, broadcast=broadcast, ranked=True, users_complete=True)
     else:
-        fact = fact_transactions(staged, stored, cfg, broadcast=broadcast, hot_users=hot)
+        fact = fact_transactions(staged, stored, cfg, broadcast=broadcast, users_complete=True)
     counts[FACT] = store.replace(fact, FACT).count()
     rows = [(t, counts[t]) for t in (*DIMENSION_TABLES, FACT)]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
