@@ -465,7 +465,8 @@ def brand_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions and exact amount per card brand (the amount text of each kept row)."""
     h = stored_mart(spark, source_dir)
     dims = h.mart.dims()
-    fact = P.fact_transactions(staged(spark, source_dir), dims, h.cfg, broadcast=h.broadcast, keep=["vlr_transacao"])
+    # The stored mart was refreshed from these same rows, so its user dimension is complete.
+    fact = P.fact_transactions(staged(spark, source_dir), dims, h.cfg, broadcast=h.broadcast, keep=["vlr_transacao"], users_complete=True)
     return R.brand_summary(fact, dims[P.BRAND], h.broadcast[P.BRAND])
 
 
