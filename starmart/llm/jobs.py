@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.llm import decontamination, license_scan, line_rules, personal_data, source_mix
+from starmart.llm import decontamination, license_scan, line_rules, main_text, personal_data, source_mix, token_store
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +38,18 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document: counts by kind and all spans."""
     return personal_data.personal_data_report(personal_data.find_personal_data(table(spark, folder, "documents")))
+
+
+def tokenizer_file() -> str:
+    """The vocabulary named by the environment variable TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def token_id_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the stored shards."""
+    return token_store.read_tokens(token_store.write_tokens(table(spark, folder, "documents"), tokenizer_file()))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_pages(table(spark, folder, "pages"))
