@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.llm import decontamination, license_scan, line_rules, main_text, personal_data, source_mix, token_store
+from starmart.llm import (
+    bilinear_model,
+    decontamination,
+    jaccard_join,
+    license_scan,
+    line_rules,
+    main_text,
+    personal_data,
+    quality_model,
+    source_mix,
+    token_store,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +64,18 @@ def token_id_index(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract_pages(table(spark, folder, "pages"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How good the text of every document is, learned from labelled documents."""
+    return quality_model.score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of every document under a unigram and a neural language model."""
+    return bilinear_model.score_documents(table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return jaccard_join.near_duplicates(table(spark, folder, "documents"))
