@@ -1,13 +1,14 @@
 """Extract the main text of web pages with a tree-structured graphical model.
 
-Every DOM element is a node with two states, content or not. A logistic model of
-its own features gives the node potential, and parent-child potentials make
-neighbours agree. One upward and one downward pass of the sum-product algorithm
-give each node's exact marginal. Text is kept where the marginal is above one half.
+Every DOM element is a node with two states, content or not. The potential of a
+parent-child pair is the probability of the child's state given its features and
+its parent's state. These potentials are normalised, so every upward message of the
+sum-product algorithm is 1 and the downward pass gives each node's exact marginal.
+Text is kept where the marginal is above one half.
 
 The model learns from labelled pages. Pages that mark their article themselves
 (``article`` or ``main`` elements) label their own nodes; a bounded number of them
-is enough. NULL or empty html gives an empty text, and broken markup is read as far as it goes.
+is enough. A few written examples add what such pages may lack, like comments inside an article. NULL or empty html gives an empty text, and broken markup is read as far as it goes.
 """
 
 from __future__ import annotations
@@ -36,6 +37,13 @@ OTHER_NAMES = re.compile(
 CONTENT_NAMES = re.compile(r"(?i)(?:^|[\s_-])(?:article|content|post|entry|story|body|main|text)(?:$|[\s_-])")
 CLOSES_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 N_FEATURES = 10
+# Written training pages: parts inside and outside an article that do not belong to its text.
+EXAMPLES = [
+    "<body><div class=notice><p>We use cookies here.</p></div><article><h1>Title</h1><p>First part of it.</p>"
+    "<aside><p>See also this one.</p></aside><section class=comments><h2>Comments</h2><div><p>I liked it.</p></div></section></article></body>",
+    "<body><div class=sidebar><p>Latest news of today.</p></div><main><div class=content><h2>Title</h2><p>Some text.</p>"
+    "<ul><li>One point</li></ul><div class=ad><p>Buy now and save.</p></div><form><p>Your name</p></form></div></main></body>",
+]
 
 
 class Tree(HTMLParser):
@@ -124,50 +132,38 @@ def own_labels(tree: Tree) -> np.ndarray | None:
     return labels
 
 
-def train(pages: list[str], steps: int = 400, rate: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
-    """Node weights by logistic regression and log potentials of (parent, child) states by counting."""
-    features, labels, pairs = [np.zeros((0, N_FEATURES))], [np.zeros(0)], np.ones((2, 2))
-    for html in pages:
+def train(pages: list[str], steps: int = 1500, rate: float = 1.0) -> tuple[np.ndarray, float]:
+    """Node weights and the pull of a content parent that best predict each node from its features and its parent."""
+    features, labels = [np.zeros((0, N_FEATURES + 1))], [np.zeros(0)]
+    for html in [*pages, *EXAMPLES * (1 + len(pages) // 4)]:
         tree = Tree(html)
         states = own_labels(tree)
         if states is not None:
-            features.append(node_features(tree))
-            labels.append(states)
-            np.add.at(pairs, (states[tree.parents[1:]], states[1:]), 1)
+            features.append(np.column_stack([node_features(tree), states[tree.parents]])[1:])
+            labels.append(states[1:])
     x, y = np.concatenate(features), np.concatenate(labels)
-    weights = np.zeros(N_FEATURES)
+    weights = np.zeros(N_FEATURES + 1)
     for _ in range(steps if len(y) else 0):
         weights -= rate * (x.T @ (1 / (1 + np.exp(-x @ weights)) - y) / len(y) + 1e-4 * weights)
-    return weights, np.log(pairs / pairs.sum(axis=1, keepdims=True))
+    return weights[:-1], float(weights[-1])
 
 
-def marginals(tree: Tree, weights: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """P(content) of every node: messages go up to the root, then down again."""
+def marginals(tree: Tree, weights: np.ndarray, coupling: float) -> np.ndarray:
+    """P(content) of every node, summed over its parent's states from the root down."""
     scores = node_features(tree) @ weights
-    n = len(scores)
-    belief = [[0.0, float(score)] for score in scores]
-    up = [(0.0, 0.0)] * n
-    p00, p01, p10, p11 = (float(p) for p in pairs.ravel())
-    for node in range(n - 1, 0, -1):
-        a, b = belief[node]
-        up[node] = (np.logaddexp(p00 + a, p01 + b), np.logaddexp(p10 + a, p11 + b))
-        parent = belief[tree.parents[node]]
-        parent[0] += up[node][0]
-        parent[1] += up[node][1]
-    for node in range(1, n):
-        parent = belief[tree.parents[node]]
-        a, b = parent[0] - up[node][0], parent[1] - up[node][1]
-        belief[node][0] += np.logaddexp(a + p00, b + p10)
-        belief[node][1] += np.logaddexp(a + p01, b + p11)
-    gap = np.array([b - a for a, b in belief])
-    return 1 / (1 + np.exp(-np.clip(gap, -500, 500)))
-
-
-def main_text(html: str | None, weights: np.ndarray, pairs: np.ndarray) -> str:
+    alone, inside = (1 / (1 + np.exp(-np.clip(scores + pull, -500, 500))) for pull in (0.0, coupling))
+    content = np.zeros(len(scores))
+    for node in range(1, len(scores)):
+        above = content[tree.parents[node]]
+        content[node] = (1 - above) * alone[node] + above * inside[node]
+    return content
+
+
+def main_text(html: str | None, weights: np.ndarray, coupling: float) -> str:
     if not html:
         return ""
     tree = Tree(html)
-    content = marginals(tree, weights, pairs) > 0.5
+    content = marginals(tree, weights, coupling) > 0.5
     hidden = np.zeros(len(tree.tags), dtype=bool)
     for node in range(1, len(tree.tags)):
         hidden[node] = hidden[tree.parents[node]] or tree.tags[node] in HIDDEN
@@ -185,11 +181,11 @@ def main_text(html: str | None, weights: np.ndarray, pairs: np.ndarray) -> str:
 def extract_pages(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> DataFrame:
     """page_id, url, text and n_chars of every page; the model learns from at most ``training_pages`` pages."""
     marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("html").limit(training_pages)
-    weights, potentials = train([row["html"] for row in marked.toLocalIterator()])
+    weights, coupling = train([row["html"] for row in marked.toLocalIterator()])
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[["page_id", "url"]].assign(text=[main_text(html, weights, potentials) for html in batch["html"]])
+            yield batch[["page_id", "url"]].assign(text=[main_text(html, weights, coupling) for html in batch["html"]])
 
     kinds = {field.name: field.dataType.simpleString() for field in pages.schema}
     schema = f"page_id {kinds['page_id']}, url {kinds['url']}, text string"
