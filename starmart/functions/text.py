@@ -111,7 +111,7 @@ def fold_for_matching(c: ColumnLike) -> Column:
 
 def is_decimal_text(c: ColumnLike) -> Column:
     """True when the text is an optional '-', digits and optional '.' digits."""
-    return F.coalesce(_col(c).rlike(r"^-?[0-9]+(\.[0-9]+)?$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), F.lit(False))
 
 
 def timestamp_ntz_text(c: ColumnLike) -> Column:

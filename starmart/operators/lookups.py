@@ -42,14 +42,12 @@ def hot_keys(df: DataFrame, probe: Column, share: float) -> list[str]:
     if total == 0 or share <= 0:
         return []
     threshold = max(2, math.ceil(share * total))
-    limit = max(1, math.floor(1 / share))
     rows = (
         df.select(probe.alias("k"))
         .where(F.col("k").isNotNull())
         .groupBy("k")
         .count()
         .where(F.col("count") >= threshold)
-        .limit(limit)
         .collect()
     )
     return sorted(r["k"] for r in rows)

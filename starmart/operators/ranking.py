@@ -36,7 +36,8 @@ def count_to_reach(
     n_rows, total = int(stats["n"]), float(stats["t"] or 0.0)
     if total <= 0:
         return n_rows, 0
-    target = share * total
+    # Sums of doubles differ in their last digits; a total that is short by those alone reaches the share.
+    target = share * total * (1 - 1e-12)
     above_n, above_sum = 0, 0.0  # values above the current range, all taken
     lo, hi = 0.0, math.inf  # candidate range (lo, hi]
     for _ in range(max_passes):

@@ -257,7 +257,8 @@ def hourly_amount_profile(fact: DataFrame, calendar: DataFrame, broadcast: dict[
     at most 24 rows per day; rows without a known day are left out, and an
     unreadable hour is a group of its own (NULL).
     """
-    hour = F.substring("hr_transacao", 1, 2).try_cast("int")
+    # Times without milliseconds leave part of the date in front, so the hour is found by its place before :MM:SS.
+    hour = F.regexp_extract("hr_transacao", r"([0-9]{2}):[0-9]{2}:[0-9]{2}", 1).try_cast("int")
     per_day = known_dates(fact).groupBy("dm_tempo_sk", hour.alias("nr_hora")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("vl_transacao").alias("a")
     )
