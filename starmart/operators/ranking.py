@@ -1,88 +1,53 @@
 """Exact rank questions answered without a global sort or a one-task window.
 
 ``count_to_reach`` finds how many of the largest values are needed to reach a
-share of their total. Instead of ordering every value on one task, it narrows
-a value range by histogram passes: each pass splits the candidates at
-approximate quantiles, sums every bin in parallel, and keeps only the bin in
-which the running total crosses the target. The driver sees at most one row
-per bin, and finishes on its own only once a range holds few values.
+share of their total. Equal values are counted together and spread over tasks by
+range. One total per range tells in which of them the running total crosses the
+target, and only that range is summed value by value.
 """
 
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.session import checkpoint_root
 
+EXACT = "decimal(24,6)"
 
-def count_to_reach(
-    values: DataFrame,
-    col: str,
-    share: float,
-    bins: int = 64,
-    finish_below: int = 50_000,
-    max_passes: int = 64,
-) -> tuple[int, int]:
+
+def count_to_reach(values: DataFrame, col: str, share: float) -> tuple[int, int]:
     """(number of rows, smallest k whose k largest positive values sum to >= share * total).
 
-    total is the sum of the positive values; k is 0 when total is 0.
+    total is the sum of the positive values; k is 0 when total is 0. Values
+    are compared and summed as decimals with six places, so ties are exact.
     """
     checkpoint_root(values.sparkSession)
-    v = values.select(F.col(col).cast("double").alias("v")).checkpoint(eager=True)
-    stats = v.agg(F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("v") > 0, F.col("v"))).alias("t")).first()
-    n_rows, total = int(stats["n"]), float(stats["t"] or 0.0)
-    if total <= 0:
+    counted = values.groupBy(F.col(col).cast(EXACT).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ranges = counted.repartitionByRange("value").withColumn("part", F.spark_partition_id()).checkpoint(eager=True)
+    n_rows = int(ranges.agg(F.sum("n")).first()[0] or 0)
+    positive = ranges.where("value > 0").withColumn("amount", F.col("value") * F.col("n"))
+    parts = positive.groupBy("part").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"), F.max("value").alias("top"))
+    totals = sorted(parts.collect(), key=lambda row: row["top"], reverse=True)
+    target = Decimal(str(share)) * sum(row["amount"] for row in totals)
+    if target <= 0:
         return n_rows, 0
-    # Sums of doubles differ in their last digits; a total that is short by those alone reaches the share.
-    target = share * total * (1 - 1e-12)
-    above_n, above_sum = 0, 0.0  # values above the current range, all taken
-    lo, hi = 0.0, math.inf  # candidate range (lo, hi]
-    for _ in range(max_passes):
-        cand = v.where((F.col("v") > F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-        count = cand.count()
-        if count <= finish_below:
-            taken = above_sum
-            for i, r in enumerate(cand.orderBy(F.col("v").desc()).collect(), start=1):
-                taken += r["v"]
-                if taken >= target:
-                    return n_rows, above_n + i
-            return n_rows, above_n + count
-        probs = [i / bins for i in range(1, bins)]
-        cuts = cand.agg(F.percentile_approx("v", probs, 10_000).alias("q")).first()["q"]
-        cuts = sorted(set(float(c) for c in cuts))
-        cut_arr = F.array(*[F.lit(c) for c in cuts])
-        bucket = F.size(F.filter(cut_arr, lambda b: b < F.col("v")))
-        hist = (
-            cand.groupBy(bucket.alias("b"))
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("s"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-            .orderBy(F.col("b").desc())
-            .collect()
-        )
-        for row in hist:
-            if above_sum + row["s"] >= target:
-                if row["lo"] == row["hi"]:
-                    need = math.ceil((target - above_sum) / row["lo"] - 1e-9)
-                    return n_rows, above_n + max(1, need)
-                if row["n"] == count:
-                    # The cuts did not split the range: take its top value as a bin of its own.
-                    top = cand.where(F.col("v") == F.lit(row["hi"])).agg(F.count(F.lit(1)).alias("n")).first()["n"]
-                    top_sum = top * row["hi"]
-                    if above_sum + top_sum >= target:
-                        need = math.ceil((target - above_sum) / row["hi"] - 1e-9)
-                        return n_rows, above_n + max(1, need)
-                    above_sum += top_sum
-                    above_n += top
-                    hi = math.nextafter(row["hi"], -math.inf)
-                    break
-                b = row["b"]
-                lo = cuts[b - 1] if b > 0 else lo
-                hi = row["hi"]
-                break
-            above_sum += row["s"]
-            above_n += row["n"]
-        else:
-            return n_rows, above_n
-    raise RuntimeError("count_to_reach did not converge")
+    taken, reached = 0, Decimal(0)
+    for row in totals:
+        if reached + row["amount"] >= target:
+            break
+        taken, reached = taken + row["n"], reached + row["amount"]
+    earlier = Window.partitionBy("part").orderBy(F.col("value").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    crossing = (
+        positive.where(F.col("part") == row["part"])
+        .withColumn("n_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+        .withColumn("amount_before", F.coalesce(F.sum("amount").over(earlier), F.lit(0)))
+        .where(F.col("amount_before") + F.col("amount") >= F.lit(target - reached))
+        .orderBy(F.col("value").desc())
+        .first()
+    )
+    missing = target - reached - crossing["amount_before"]
+    return n_rows, taken + crossing["n_before"] + math.ceil(missing / crossing["value"])

@@ -12,7 +12,6 @@ read a mart refreshed once per source and session (``stored_mart``).
 
 from __future__ import annotations
 
-import os
 import threading
 import uuid
 from dataclasses import replace
@@ -28,7 +27,7 @@ from starmart.operators import checks, cleaning, sketches
 from starmart.operators.dimensions import activity_span as span_op
 from starmart.operators.dimensions import distinct_members as distinct_op
 from starmart.operators.lookups import hot_keys, lookup_key
-from starmart.operators.ranking import count_to_reach
+from starmart.operators.ranking import EXACT, count_to_reach
 from starmart.operators.versions import first_and_last
 from starmart.plans import maintenance as M
 from starmart.plans import payments as P
@@ -77,6 +76,13 @@ class MartHandle:
         return self.mart.fact
 
 
+def source_version(spark: SparkSession, path: str) -> tuple:
+    """Changes whenever a file below ``path`` is added, removed or rewritten; works for any path Spark reads."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    mark = F.xxhash64("path", "modificationTime", "length").cast("decimal(20,0)")
+    return tuple(files.agg(F.count("path"), F.sum(mark)).first())
+
+
 _MARTS: dict[tuple, MartHandle] = {}
 _MARTS_LOCK = threading.Lock()
 
@@ -84,8 +90,7 @@ _MARTS_LOCK = threading.Lock()
 def stored_mart(spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG) -> MartHandle:
     """The mart refreshed from ``source_dir``, built once per session, source version and config."""
     path = table_path(source_dir, HISTORY)
-    stamp = os.path.getmtime(path) if os.path.exists(path) else None
-    key = (id(spark), os.path.abspath(path) if "://" not in path else path, stamp, cfg.resolved())
+    key = (spark.sparkContext.applicationId, path, source_version(spark, path), cfg.resolved())
     with _MARTS_LOCK:
         handle = _MARTS.get(key)
         if handle is None:
@@ -547,7 +552,7 @@ def pareto_users_by_amount(spark: SparkSession, source_dir: str, share: float =
     per_user = (
         h.fact.where(F.col("dm_usuario_sk") != F.lit(UNKNOWN_KEY))
         .groupBy("dm_usuario_sk")
-        .agg(F.coalesce(F.sum("vl_transacao"), F.lit(0.0)).alias("amount"))
+        .agg(F.coalesce(F.sum(F.col("vl_transacao").cast(EXACT)), F.lit(0)).alias("amount"))
     )
     n_users, k = count_to_reach(per_user, "amount", share)
     result = spark.createDataFrame([(n_users, k)], "n_users bigint, n_users_80 bigint")

@@ -93,11 +93,14 @@ def append_feed_members(store: TableStore, rows: DataFrame, cfg: MartConfig, tab
     return dict(zip(tables, appended))
 
 
-def merge_user_activity(prior: DataFrame, rows: DataFrame, load_date: dt.date, user: str, broadcast_max_rows: int = 200_000) -> DataFrame:
+def merge_user_activity(
+    prior: DataFrame, rows: DataFrame, load_date: dt.date, user: str, broadcast_max_rows: int = 200_000, untimed: bool = False
+) -> DataFrame:
     """Widen stored users' date spans with new activity and add new users.
 
-    ``rows`` are text-layout transactions; rows with a blank user or a NULL
-    time are ignored. Rows whose dates change, and new users, are stamped
+    ``rows`` are text-layout transactions; rows with a blank user are ignored,
+    and so are those with a NULL time. With ``untimed`` the latter still add
+    their users, with NULL dates, as a rebuild of the dimension does. Rows whose dates change, and new users, are stamped
     with the load date and user; every other row, the unknown member
     included, stays exactly as stored.
 
@@ -107,7 +110,7 @@ def merge_user_activity(prior: DataFrame, rows: DataFrame, load_date: dt.date, u
     """
     day = text.event_date_text("dt_hr_transacao")
     activity = (
-        rows.where(text.is_present("cd_usuario") & F.col("dt_hr_transacao").isNotNull())
+        rows.where(text.is_present("cd_usuario") & (F.lit(untimed) | F.col("dt_hr_transacao").isNotNull()))
         .groupBy(F.col("cd_usuario").alias("bk"))
         .agg(F.min(day).alias("new_first"), F.max(day).alias("new_last"))
     )
@@ -231,7 +234,7 @@ def merge_rows_into_mart(spark: SparkSession, store: TableStore, rows: DataFrame
     """
     cfg = cfg.resolved()
     append_feed_members(store, rows, cfg)
-    users = merge_user_activity(store.read(P.USER), rows, cfg.load_date, cfg.audit_user, cfg.broadcast_max_rows)
+    users = merge_user_activity(store.read(P.USER), rows, cfg.load_date, cfg.audit_user, cfg.broadcast_max_rows, untimed=True)
     store.replace(users, P.USER)
     keys = rows.select(*GROUP_KEYS).distinct()
     # The touched pairs and transactions are never more rows than the touched keys.

@@ -2,13 +2,15 @@
 
 Jobs that store tables or cut lineage write below ``spark.checkpoint.dir``, the
 shared folder a cluster names for this purpose. It is read from the session;
-only when a session has none (a laptop, a unit test) is a fresh local folder
-set, and that folder is used for nothing else.
+only when a single-machine session has none (a laptop, a unit test) is a fresh
+local folder set, and that folder is used for nothing else. On a cluster the
+setting is required, since executors cannot see such a folder.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -45,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set locally only if unset."""
     root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="starmart-checkpoints-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)

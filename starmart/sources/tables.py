@@ -3,7 +3,8 @@
 Stored tables are versioned: every write goes to a new folder and the catalog
 entry is then pointed at it in one metadata step. A reader therefore sees the
 old rows or the new ones, never a half-written folder, and a plan that reads
-a table can safely replace that same table.
+a table can safely replace that same table. Each table also logs its versions
+beside its data, so a new process with an empty catalog finds the current one.
 """
 
 from __future__ import annotations
@@ -11,10 +12,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.session import work_dir
 
+VERSION_LOG = "number long, path string, partitioned boolean"
+
 
 class MissingColumnsError(ValueError):
     """A source or stored table lacks columns its readers require."""
@@ -53,14 +58,33 @@ class TableStore:
         self.spark = spark
         self.schema = schema
         self.root = root or work_dir(spark, "warehouse", schema)
+        self._numbers: dict[str, int] = {}  # last logged version per table; a table has one writer at a time
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(schema)} LOCATION '{self.root}'")
 
     def qualified(self, name: str) -> str:
         return f"{self.schema}.{name}"
 
     def exists(self, name: str) -> bool:
+        """True if the catalog has the table, or can take its current version from the table's log."""
+        if self._in_catalog(name):
+            return True
+        logged = self._logged_version(name)
+        if logged:
+            self._register(name, logged["path"], logged["partitioned"])
+        return logged is not None
+
+    def _in_catalog(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
 
+    def _logged_version(self, name: str) -> Row | None:
+        try:
+            versions = self.spark.read.schema(VERSION_LOG).json(f"{self.root}/{name}/versions")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return versions.orderBy(F.desc("number")).first()
+
     def version_path(self, name: str) -> str:
         return f"{self.root}/{name}/v-{uuid.uuid4().hex}"
 
@@ -79,10 +103,19 @@ class TableStore:
         A partitioned version is published as a view over its folder, so its
         partitions are discovered from the folder itself on every read.
         """
+        if name not in self._numbers:
+            last = self._logged_version(name)
+            self._numbers[name] = last["number"] if last else 0
+        self._numbers[name] += 1
+        log = self.spark.createDataFrame([(self._numbers[name], path, partitioned)], VERSION_LOG).coalesce(1)
+        log.write.mode("append").json(f"{self.root}/{name}/versions")
+        self._register(name, path, partitioned)
+
+    def _register(self, name: str, path: str, partitioned: bool) -> None:
         q = _quote(self.qualified(name))
         if partitioned:
             self.spark.sql(f"CREATE OR REPLACE VIEW {q} AS SELECT * FROM parquet.`{path}`")
-        elif self.exists(name):
+        elif self._in_catalog(name):
             self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {q}")
         else:
@@ -95,15 +128,9 @@ class TableStore:
         return self.read(name)
 
     def read(self, name: str, required: Sequence[str] = ()) -> DataFrame:
+        self.exists(name)
         return read_table(self.spark, self.qualified(name), required)
 
-    def location(self, name: str) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(self.qualified(name))}").collect()
-        for r in rows:
-            if r[0] == "Location":
-                return r[1]
-        raise KeyError(name)
-
     def publish_view(self, view: str, table: str) -> str:
         """A view that reads the stored table itself, so it follows each replacement."""
         qv = _quote(self.qualified(view))

@@ -154,10 +154,11 @@ class SourceTableFeed:
         self.root = root.rstrip("/")
         self.history_path = f"{self.root}/history"
         self.feed_path = f"{self.root}/feed"
+        self.complete_path = f"{self.root}/history-complete"
 
     def _history_written(self) -> bool:
         try:
-            self.spark.read.parquet(self.history_path).schema
+            self.spark.read.parquet(self.complete_path).schema
             return True
         except Exception as exc:  # not written yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
@@ -165,9 +166,13 @@ class SourceTableFeed:
             raise
 
     def start_from(self, history: DataFrame) -> None:
-        """Write the history rows, tagged 'history', unless a previous run did."""
+        """Write the history rows, tagged 'history', unless a previous run finished doing so.
+
+        A marker written after them tells a whole history from an interrupted write.
+        """
         if not self._history_written():
             history.select(*SOURCE_COLUMNS).withColumn("origem", F.lit("history")).write.mode("overwrite").parquet(self.history_path)
+            self.spark.range(1).write.mode("overwrite").parquet(self.complete_path)
 
     def append(self, deliveries: DataFrame, checkpoint: str) -> None:
         rows = M.feed_as_history_text(deliveries).withColumn("origem", F.lit("feed"))
@@ -196,7 +201,8 @@ def ingest_feed(spark: SparkSession, history: DataFrame, deliveries: DataFrame,
 class FactUpsert:
     """Keeps a stored mart's fact current from the delivery stream.
 
-    The mart starts as a full refresh of the history (once). Each micro-batch
+    The mart starts as a full refresh of the history (once; again if a stop left
+    some of its tables unwritten). Each micro-batch
     is merged like a delivery file: new dimension members are appended
     before the fact is rebuilt from the latest-version table, and a version
     wins by event time and tiebreak, never by arrival. Merging a batch twice
@@ -209,7 +215,7 @@ class FactUpsert:
         self.cfg = cfg.resolved()
 
     def start_from(self, history: DataFrame) -> None:
-        if not self.store.exists(M.LATEST):
+        if not all(self.store.exists(table) for table in (*P.DIMENSION_TABLES, M.LATEST, P.FACT)):
             M.initial_mart(self.spark, history, self.store, replace(self.cfg, load_date=FIRST_LOAD_DATE))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from starmart.config import MartConfig
+from starmart.plans import maintenance as M
 from starmart.plans import payments as P
+from starmart.sources.tables import TableStore
 
 CFG = MartConfig(load_date=dt.date(2024, 2, 1), audit_user="test")
 COLUMNS = "cd_transacao string, cd_usuario string, dt_hr_transacao string, vlr_transacao string, bd_cartao string, est_transacao string, mtd_captura string, mtd_pagamento string, mun_usuario string, uf_usuario string"
@@ -39,3 +42,24 @@ def test_fact_properties(spark, rows, seed):
     shuffled = P.stage_transactions(spark.createDataFrame(rows[::-1], COLUMNS).repartition(3 + seed))
     again = P.fact_transactions(shuffled, P.build_dimensions(spark, shuffled, CFG), CFG)
     assert sorted(map(tuple, again.collect()), key=repr) == got
+
+
+@settings(max_examples=2, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(row, min_size=4, max_size=16), cut=st.integers(1, 3))
+def test_merged_deliveries_equal_a_rebuild(spark, rows, cut):
+    # The last row always brings a user who has no event time.
+    rows = [*rows, ("t9", "late", None, "1.00", *["a"] * 6)]
+    name = f"merged_{uuid.uuid4().hex[:8]}"
+    store = TableStore(spark, name)
+    M.initial_mart(spark, spark.createDataFrame(rows[:cut], COLUMNS), store, CFG)
+    for part in (rows[cut : cut + 2], rows[cut + 2 :]):
+        M.merge_rows_into_mart(spark, store, spark.createDataFrame(part, COLUMNS), CFG)
+    # A process with an empty catalog finds the same tables from their logs.
+    for table in (*P.DIMENSION_TABLES, P.FACT, M.LATEST):
+        spark.sql(f"DROP TABLE {name}.{table}")
+    merged = TableStore(spark, name).read(P.FACT)
+    everything = P.stage_transactions(spark.createDataFrame(rows, COLUMNS))
+    rebuilt = P.fact_transactions(everything, P.build_dimensions(spark, everything, CFG), CFG)
+    kept = [c for c in rebuilt.columns if c not in ("dt_incl_reg", "usr_incl_reg")]
+    in_order = lambda fact: sorted(map(tuple, fact.select(kept).collect()), key=repr)
+    assert in_order(merged) == in_order(rebuilt)
