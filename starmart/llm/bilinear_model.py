@@ -5,7 +5,9 @@ context classes predict the next one: their vectors are added and multiplied wit
 each class's output vector. Noise-contrastive estimation fits the vectors to the
 class trigrams of the whole training corpus. One batch of matrix products then gives
 normalised log-probabilities for all contexts. Inside its class, a word has its
-smoothed share of the corpus counts, which cover every training document.
+smoothed share of the corpus counts, which cover every training document. Tasks
+look up the counts of the ``TABLE_WORDS`` most frequent words in a small table;
+all other words are joined with the counts.
 
 NULL text is empty: it has the end token alone. Equal rows get equal results.
 Words are compared by 64-bit hashes.
@@ -21,12 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.hashing import END, utf8, word_hashes
-from starmart.llm.text import row_key, stored
+from starmart.llm.text import stored
 
 OWN_CLASSES = 95
 SHARED_CLASSES = 32
 CLASSES = 1 + OWN_CLASSES + SHARED_CLASSES
 DIMENSIONS = 16
+TABLE_WORDS = 100_000
 
 
 def tokens(text: str | None) -> np.ndarray:
@@ -112,7 +115,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     counts = stored(count_words(training), "word-counts")
     sums = counts.agg(F.coalesce(F.sum("known"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     smoothed = sums["n"] + 0.5 * (sums["v"] + 1)
-    top = counts.where(F.col("word") != 0).orderBy(F.desc("known"), "word").limit(OWN_CLASSES).toPandas()
+    table = counts.orderBy(F.desc("known"), "word").limit(TABLE_WORDS).toPandas()
+    top = table[table["word"] != 0].head(OWN_CLASSES)
     frequent = np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
     grams = count_trigrams(training, frequent).toPandas()
     gram, n = grams["gram"].to_numpy(np.int64), grams["n"].to_numpy(np.float64)
@@ -123,45 +127,53 @@ def score_documents(docs: DataFrame) -> DataFrame:
     mass = (np.bincount(gram % CLASSES, n, CLASSES) + 0.5 * distinct) / smoothed
     gains = ((train(gram, n) - np.log(mass)) / np.log(10)).astype(np.float32)
 
+    table_words = table["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(table_words)
+    table_words = np.append(table_words[order], np.uint64(2**64 - 1))
+    table_scores = np.append(np.log10((table["known"].to_numpy(np.float64)[order] + 0.5) / smoothed), 0.0)
+
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = []
-            for key, text in zip(batch["key"], batch["text"]):
+            rows = []
+            for text in batch["text"]:
                 words = tokens(text)
                 states = classes(words, frequent)
                 gain = float(gains[contexts(states), states].sum(dtype=np.float64))
                 distinct_words, times = np.unique(words, return_counts=True)
-                # The gain travels with the end token, which every text has once.
-                extra = np.where(distinct_words == END, gain, 0.0)
-                parts.append((np.full(len(times), key), distinct_words.view(np.int64), times, extra))
-            yield pd.DataFrame(dict(zip(("key", "word", "times", "gain"), map(np.concatenate, zip(*parts)))))
-
-    key = row_key("doc_id", "text")
+                place = np.searchsorted(table_words[:-1], distinct_words)
+                listed = (table_words[place] == distinct_words) & (place < len(order))
+                base = float(times[listed] @ table_scores[place[listed]])
+                others = distinct_words[~listed].view(np.int64), times[~listed]
+                rows.append((len(words), int(times[listed].sum()), base, gain, *others))
+            columns = ["n_tokens", "n_listed", "listed_score", "gain", "words", "times"]
+            yield pd.concat([batch[["doc_id", "held_out"]].reset_index(drop=True), pd.DataFrame(rows, columns=columns)], axis=1)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    measured = docs.select("doc_id", held_out.alias("held_out"), "text").mapInPandas(
+        measure,
+        f"doc_id {kind}, held_out boolean, n_tokens long, n_listed long, listed_score double, gain double, "
+        "words array<long>, times array<long>",
+    )
+    # Row numbers are stored with the rows, so both reads below see the same ones.
+    measured = stored(measured.withColumn("row", F.monotonically_increasing_id()), "measured-texts")
     known = F.coalesce("known", F.lit(0))
-    # Equal rows share a key; their sums are divided by their number, which the end tokens count.
-    copies = F.sum(F.when(F.col("word") == 0, F.col("times")).otherwise(0))
-    sums_of = (
-        docs.select(key.alias("key"), "text")
-        .mapInPandas(measure, "key long, word long, times int, gain double")
+    others = (
+        measured.select("row", F.explode(F.arrays_zip("words", "times")).alias("at"))
+        .select("row", F.col("at.words").alias("word"), "at.times")
         .join(counts, "word", "left")
-        .groupBy("key")
+        .groupBy("row")
         .agg(
-            (F.sum("times") / copies).cast("long").alias("n_tokens"),
-            (F.sum(F.when(known > 0, F.col("times")).otherwise(0)) / copies).cast("long").alias("n_known"),
-            (F.sum(F.col("times") * F.log10((known + 0.5) / F.lit(smoothed))) / copies).alias("base_score"),
-            (F.sum("gain") / copies).alias("gain"),
+            F.sum(F.when(known > 0, F.col("times")).otherwise(0)).alias("n_joined"),
+            F.sum(F.col("times") * F.log10((known + 0.5) / F.lit(smoothed))).alias("joined_score"),
         )
     )
-    return (
-        docs.select("doc_id", held_out.alias("held_out"), key.alias("key"))
-        .join(sums_of, "key")
-        .select(
-            "doc_id",
-            "held_out",
-            "n_tokens",
-            "n_known",
-            F.lit(sums["n"]).cast("long").alias("train_tokens"),
-            "base_score",
-            (F.col("base_score") + F.col("gain")).alias("score"),
-        )
+    base_score = F.col("listed_score") + F.coalesce("joined_score", F.lit(0.0))
+    return measured.join(others, "row", "left").select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        (F.col("n_listed") + F.coalesce("n_joined", F.lit(0))).alias("n_known"),
+        F.lit(sums["n"]).cast("long").alias("train_tokens"),
+        base_score.alias("base_score"),
+        (base_score + F.col("gain")).alias("score"),
     )
