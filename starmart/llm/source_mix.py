@@ -72,8 +72,9 @@ def mix_sources(docs: DataFrame, seed: int = 17, carry: list[str] | None = None)
         (-F.log(draw) / letter_share(text)).alias("key"),
         F.xxhash64("text").alias("content"),
     )
-    sizes = docs.select("source", F.size(split_words(text)).cast("long").alias("size"))
-    targets = stored(source_targets(sizes), "source-targets")
+    # Stored, so that the three steps below measure each text once.
+    sized = stored(sized, "sized-documents")
+    targets = stored(source_targets(sized.select("source", "size")), "source-targets")
     # exp(-key) lies in (0, 1) and falls as the key rises: cut it into slices of a bounded number of rows.
     slices = F.ceil(F.col("source_rows") / SLICE_ROWS)
     keyed = (
