@@ -29,15 +29,19 @@ def canonical_words(text: Column) -> Column:
 
     def forms(words: Column) -> Column:
         def one(word: Column, i: Column) -> Column:
-            bare = F.lower(F.regexp_replace(word, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
+            # Checked last: few words start with a capital.
             inside = (i > 0) & ~F.coalesce(F.get(words, i - 1), F.lit(".")).rlike(r"[.!?:]\W*$")
-            form = (
-                F.when(bare.rlike(r"^\p{N}[\p{N}.,]*$"), "<number>")
-                .when(bare.isin(UNITS), "<unit>")
-                .when(inside & word.rlike(r"^[^\p{L}]*\p{Lu}\p{Ll}"), "<name>")
-                .otherwise(bare)
-            )
-            return F.struct(form.alias("form"), bare.alias("value"))
+
+            def named(bare: Column) -> Column:
+                form = (
+                    F.when(bare.rlike(r"^\p{N}[\p{N}.,]*$"), "<number>")
+                    .when(bare.isin(UNITS), "<unit>")
+                    .when(word.rlike(r"^[^\p{L}]*\p{Lu}\p{Ll}") & inside, "<name>")
+                    .otherwise(bare)
+                )
+                return F.struct(form.alias("form"), bare.alias("value"))
+
+            return let(F.lower(F.regexp_replace(word, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")), named)
 
         return F.filter(F.transform(words, one), lambda w: w["value"] != "")
 
@@ -48,13 +52,17 @@ def windows(words: Column, size: int) -> Column:
     """Hash and slot values of every window that holds enough literal words."""
 
     def window(at: Column) -> Column:
-        part = F.slice(words, at, size)
-        slots = F.filter(part, lambda w: w["form"].startswith("<"))
-        return F.struct(
-            F.xxhash64(part["form"]).alias("window"),
-            slots["value"].alias("slots"),
-            (F.size(part) - F.size(slots)).alias("literals"),
-        )
+        def described(part: Column) -> Column:
+            return let(
+                F.filter(part, lambda w: w["form"].startswith("<")),
+                lambda slots: F.struct(
+                    F.xxhash64(part["form"]).alias("window"),
+                    slots["value"].alias("slots"),
+                    (F.size(part) - F.size(slots)).alias("literals"),
+                ),
+            )
+
+        return let(F.slice(words, at, size), described)
 
     starts = F.when(F.size(words) > 0, F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))).otherwise(
         F.array().cast("array<int>")
