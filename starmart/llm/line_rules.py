@@ -1,8 +1,9 @@
 """Quality rules: text statistics and lines that many documents of one host repeat.
 
 A line is boilerplate when many documents of its host hold it *between different
-neighbours*. Lines of copied documents keep their neighbours, so copies stay for
-deduplication to handle. Lines are compared lower-cased, with digits as 0 and
+neighbours*. Boilerplate may have several lines, so the neighbours are the nearest
+lines outside the repeated run. Lines of copied documents keep their neighbours, so
+copies stay for deduplication to handle. Lines are compared lower-cased, with digits as 0 and
 white space collapsed. A document that loses most of its words with its
 boilerplate lines is rejected.
 
@@ -74,34 +75,27 @@ def line_hash(line: Column) -> Column:
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """One row per line with a word: document key, host, line hash, neighbours' hash, words."""
-    hashes = F.transform(
+    """Per row its key, host and lines with a word, in order: hash and number of words."""
+    lines = F.transform(
         F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(HAS_WORD)),
         lambda line: F.struct(line_hash(line).alias("line"), F.size(split_words(line)).alias("words")),
     )
-    placed = let(
-        hashes,
-        lambda x: F.transform(
-            x,
-            lambda one, i: F.struct(
-                one["line"].alias("line"),
-                one["words"].alias("words"),
-                F.xxhash64(F.get(x, i - 1)["line"], F.get(x, i + 1)["line"]).alias("between"),
-            ),
-        ),
-    )
     return docs.select(
-        row_key("doc_id", "source", "text").alias("key"), F.xxhash64("source").alias("host"), F.explode(placed).alias("at")
-    ).select("key", "host", "at.*")
+        row_key("doc_id", "source", "text").alias("key"), F.xxhash64("source").alias("host"), lines.alias("lines")
+    )
+
 
+def repeated_lines(documents: DataFrame, min_documents: int, min_share: float) -> DataFrame:
+    """(host, line, varied) of lines in at least ``min_documents`` documents and that share of their host's.
 
-def boilerplate_lines(docs: DataFrame, min_documents: int = 20, min_share: float = 0.001) -> DataFrame:
-    """(host, line) of lines in at least ``min_documents`` documents and that share of their host's."""
+    ``varied`` lines have other lines next to them in at least every second document.
+    """
     per_line = F.array_distinct(
-        let(
-            F.transform(F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(HAS_WORD)), line_hash),
-            lambda x: F.transform(
-                x, lambda h, i: F.struct(h.alias("line"), F.xxhash64(F.get(x, i - 1), F.get(x, i + 1)).alias("between"))
+        F.transform(
+            "lines",
+            lambda x, i: F.struct(
+                x["line"].alias("line"),
+                F.xxhash64(F.get("lines", i - 1)["line"], F.get("lines", i + 1)["line"]).alias("between"),
             ),
         )
     )
@@ -110,16 +104,63 @@ def boilerplate_lines(docs: DataFrame, min_documents: int = 20, min_share: float
         let(F.sort_array(per_line), lambda x: F.transform(x, lambda p, i: F.when(~F.get(x, i - 1)["line"].eqNullSafe(p["line"]), p))),
         lambda p: p.isNotNull(),
     )
-    hosts = docs.groupBy(F.xxhash64("source").alias("host")).agg(F.count("*").alias("host_documents"))
+    hosts = documents.groupBy("host").agg(F.count("*").alias("host_documents"))
     return (
-        docs.select(F.xxhash64("source").alias("host"), F.explode(once).alias("at"))
+        documents.select("host", F.explode(once).alias("at"))
         .groupBy("host", "at.line", "at.between")
         .agg(F.count("*").alias("n"))
         .groupBy("host", "line")
         .agg(F.sum("n").alias("documents"), F.count("*").alias("surroundings"))
-        .where((F.col("documents") >= min_documents) & (2 * F.col("surroundings") >= F.col("documents")))
+        .where(F.col("documents") >= min_documents)
         .join(hosts, "host")
         .where(F.col("documents") >= min_share * F.col("host_documents"))
+        .select("host", "line", (2 * F.col("surroundings") >= F.col("documents")).alias("varied"))
+    )
+
+
+def surroundings(documents: DataFrame, repeated: DataFrame) -> DataFrame:
+    """(host, line, n): between how many different pairs of lines the runs of repeated lines with ``line`` stand.
+
+    Documents that consist mostly of repeated lines are likely copies with small changes, so they do not count.
+    """
+
+    def runs(places: Column) -> Column:
+        first = F.filter(places, lambda p, i: ~F.get(places, i - 1).eqNullSafe(p - 1))
+        last = F.filter(places, lambda p, i: ~F.get(places, i + 1).eqNullSafe(p + 1))
+        return F.zip_with(
+            first,
+            last,
+            lambda a, b: F.struct(
+                F.xxhash64(F.get("lines", a - 1)["line"], F.get("lines", b + 1)["line"]).alias("between"),
+                F.slice("lines", a + 1, b - a + 1)["line"].alias("run"),
+            ),
+        )
+
+    places = (
+        documents.select("key", "host", F.posexplode("lines").alias("place", "at"))
+        .select("key", "host", "place", "at.line")
+        .join(repeated, ["host", "line"])
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set("place")).alias("places"))
+    )
+    words = total(F.transform("places", lambda p: F.get("lines", p)["words"]))
+    return (
+        documents.join(places, "key")
+        .where(2 * words <= total(F.col("lines")["words"]))
+        .select("host", F.explode(let(F.col("places"), runs)).alias("at"))
+        .select("host", "at.between", F.explode("at.run").alias("line"))
+        .distinct()
+        .groupBy("host", "line")
+        .agg(F.count("*").alias("n"))
+    )
+
+
+def boilerplate_lines(documents: DataFrame, min_documents: int = 20, min_share: float = 0.001) -> DataFrame:
+    """(host, line) of the repeated lines that stand between different neighbours."""
+    repeated = stored(repeated_lines(documents, min_documents, min_share), "repeated-lines")
+    return (
+        repeated.join(surroundings(documents, repeated), ["host", "line"], "left")
+        .where(F.col("varied") | (F.col("n") >= min_documents))
         .select("host", "line")
     )
 
@@ -131,9 +172,11 @@ def apply_rules(
 
     ``carry`` names the columns that ``doc`` keeps; all of them by default.
     """
+    documents = stored(document_lines(docs), "document-lines")
     lost = (
-        document_lines(docs)
-        .join(stored(boilerplate_lines(docs, **limits), "boilerplate-lines"), ["host", "line"])
+        documents.select("key", "host", F.explode("lines").alias("at"))
+        .select("key", "host", "at.*")
+        .join(stored(boilerplate_lines(documents, **limits), "boilerplate-lines"), ["host", "line"])
         .groupBy("key")
         .agg(F.sum("words").alias("lost_words"), F.collect_set("line").alias("lost_lines"), F.count("*").alias("n_lost_lines"))
     )
