@@ -85,8 +85,8 @@ def document_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def repeated_lines(documents: DataFrame, min_documents: int, min_share: float) -> DataFrame:
-    """(host, line, varied) of lines in at least ``min_documents`` documents and that share of their host's.
+def repeated_lines(documents: DataFrame, min_documents: int) -> DataFrame:
+    """(host, line, varied) of lines in at least ``min_documents`` documents of their host.
 
     ``varied`` lines have other lines next to them in at least every second document.
     """
@@ -104,7 +104,6 @@ def repeated_lines(documents: DataFrame, min_documents: int, min_share: float) -
         let(F.sort_array(per_line), lambda x: F.transform(x, lambda p, i: F.when(~F.get(x, i - 1)["line"].eqNullSafe(p["line"]), p))),
         lambda p: p.isNotNull(),
     )
-    hosts = documents.groupBy("host").agg(F.count("*").alias("host_documents"))
     return (
         documents.select("host", F.explode(once).alias("at"))
         .groupBy("host", "at.line", "at.between")
@@ -112,8 +111,6 @@ def repeated_lines(documents: DataFrame, min_documents: int, min_share: float) -
         .groupBy("host", "line")
         .agg(F.sum("n").alias("documents"), F.count("*").alias("surroundings"))
         .where(F.col("documents") >= min_documents)
-        .join(hosts, "host")
-        .where(F.col("documents") >= min_share * F.col("host_documents"))
         .select("host", "line", (2 * F.col("surroundings") >= F.col("documents")).alias("varied"))
     )
 
@@ -155,9 +152,9 @@ def surroundings(documents: DataFrame, repeated: DataFrame) -> DataFrame:
     )
 
 
-def boilerplate_lines(documents: DataFrame, min_documents: int = 20, min_share: float = 0.001) -> DataFrame:
+def boilerplate_lines(documents: DataFrame, min_documents: int = 20) -> DataFrame:
     """(host, line) of the repeated lines that stand between different neighbours."""
-    repeated = stored(repeated_lines(documents, min_documents, min_share), "repeated-lines")
+    repeated = stored(repeated_lines(documents, min_documents), "repeated-lines")
     return (
         repeated.join(surroundings(documents, repeated), ["host", "line"], "left")
         .where(F.col("varied") | (F.col("n") >= min_documents))
