@@ -8,7 +8,10 @@ Text is kept where the marginal is above one half.
 
 The model learns from labelled pages. Pages that mark their article themselves
 (``article`` or ``main`` elements) label their own nodes; a bounded number of them
-is enough. A few written examples add what such pages may lack, like comments inside an article. NULL or empty html gives an empty text, and broken markup is read as far as it goes.
+is enough. A few written examples add what such pages may lack, like comments inside an article.
+All of them are also learned with the article in a plain ``div`` or ``section``, so that
+pages without marks are read too. NULL or empty html gives an empty text, and broken
+markup is read as far as it goes.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ INLINE = frozenset(
     "a abbr b bdi bdo br cite code data dfn em font i img ins kbd label mark q s samp small span strong sub sup time u var wbr".split()
 )
 CONTENT_TAGS = frozenset(("article", "main"))
+PLAIN_TAGS = {"article": "div", "main": "section"}
 OTHER_TAGS = frozenset("nav header footer aside form menu dialog".split())
 OTHER_NAMES = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|sidebar|menu|nav\w*|"
@@ -36,7 +40,7 @@ OTHER_NAMES = re.compile(
 )
 CONTENT_NAMES = re.compile(r"(?i)(?:^|[\s_-])(?:article|content|post|entry|story|body|main|text)(?:$|[\s_-])")
 CLOSES_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
-N_FEATURES = 10
+N_FEATURES = 11
 # Written training pages: parts inside and outside an article that do not belong to its text.
 EXAMPLES = [
     "<body><div class=notice><p>We use cookies here.</p></div><article><h1>Title</h1><p>First part of it.</p>"
@@ -116,6 +120,7 @@ def node_features(tree: Tree) -> np.ndarray:
         [tag in ("p", "h1", "h2", "h3", "blockquote", "pre") for tag in tags],
         [tag in ("html", "body") for tag in tags],
         [tag in HIDDEN for tag in tags],
+        own / max(own[0], 1),
     ]
     return np.array(columns, dtype=float).T
 
@@ -138,9 +143,13 @@ def train(pages: list[str], steps: int = 1500, rate: float = 1.0) -> tuple[np.nd
     for html in [*pages, *EXAMPLES * (1 + len(pages) // 4)]:
         tree = Tree(html)
         states = own_labels(tree)
-        if states is not None:
+        if states is None:
+            continue
+        # Each page counts twice, the second time with its article in a plain element: many pages do not mark theirs.
+        for _ in range(2):
             features.append(np.column_stack([node_features(tree), states[tree.parents]])[1:])
             labels.append(states[1:])
+            tree.tags = [PLAIN_TAGS.get(tag, tag) for tag in tree.tags]
     x, y = np.concatenate(features), np.concatenate(labels)
     weights = np.zeros(N_FEATURES + 1)
     for _ in range(steps if len(y) else 0):
