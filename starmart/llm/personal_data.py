@@ -26,7 +26,14 @@ FORMATS = {
     "card": r"[0-9](?:[\x20-]?[0-9]){13,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-IDENTIFIER = r"(?<![0-9A-Za-z])(?=[A-Za-z]{0,12}+[0-9])[0-9A-Za-z._@-]{6,}+"
+# One long word with a digit, or a short one and the groups behind it, joined by single spaces or brackets.
+# Groups have a digit or, like the bank in an account number, a few capitals before one; addresses are no groups.
+IDENTIFIER = (
+    r"(?<![0-9A-Za-z])(?:(?=[A-Za-z]{0,12}+[0-9])[0-9A-Za-z._@-]{6,}+"
+    r"|\(?(?=[A-Za-z]{0,4}+[0-9])[0-9A-Za-z-]{1,5}+(?![0-9A-Za-z._@-])"
+    r"(?:(?:\)\x20?|\x20?\(|\x20)(?=[A-Za-z]{0,12}+[0-9]|[A-Z]{1,4}+\x20[0-9])[0-9A-Za-z-]++(?![._@][0-9A-Za-z]))++)"
+)
+MIN_IDENTIFIER = 6
 SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 CONTEXT_CHARS = 48
 ROUNDS = 3
@@ -94,7 +101,8 @@ def occurrences(docs: DataFrame) -> DataFrame:
         def both(base: Column) -> Column:
             free = F.filter(
                 matches(text, IDENTIFIER, -1),
-                lambda span: ~F.exists(base, lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"])),
+                lambda span: (F.char_length(F.regexp_replace(span["value"], r"[\x20()]", "")) >= MIN_IDENTIFIER)
+                & ~F.exists(base, lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"])),
             )
             seen = F.transform(
                 F.concat(base, free), lambda span: F.struct(span.alias("span"), context(text, span["start"]).alias("context"))
