@@ -4,8 +4,9 @@ Frequent words are classes of their own, the others share hashed classes. Two
 context classes predict the next one: their vectors are added and multiplied with
 each class's output vector. Noise-contrastive estimation fits the vectors to the
 class trigrams of the whole training corpus. One batch of matrix products then gives
-normalised log-probabilities for all contexts. Inside its class, a word has its
-smoothed share of the corpus counts, which cover every training document. Tasks
+normalised log-probabilities for all contexts. Inside a shared class, the two words
+before predict each frequent word itself; rarer words have their smoothed share of the
+corpus counts, which cover every training document. Tasks
 look up the counts of the ``TABLE_WORDS`` most frequent words in a small table;
 all other words are joined with the counts.
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.hashing import END, utf8, word_hashes
 from starmart.llm.text import stored
+from starmart.llm.word_trees import WordTrees, train as train_trees
 
 OWN_CLASSES = 95
 SHARED_CLASSES = 32
@@ -130,6 +132,18 @@ def score_documents(docs: DataFrame) -> DataFrame:
     table_words = table["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(table_words)
     table_words = np.append(table_words[order], np.uint64(2**64 - 1))
+    known_counts = table["known"].to_numpy(np.float64)[order] + 0.5
+    owners = classes(table_words[:-1], frequent) - 1 - OWN_CLASSES
+    owners = np.where(owners >= 0, owners, -1)
+    rest = mass[1 + OWN_CLASSES :] * smoothed - np.bincount(owners[owners >= 0], known_counts[owners >= 0], SHARED_CLASSES)
+
+    def located(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        words = tokens(text)
+        return words, classes(words, frequent) - 1 - OWN_CLASSES
+
+    trees = None
+    if len(order):
+        trees = train_trees(training, WordTrees(table_words[:-1], known_counts, owners, np.maximum(rest, 0.5 / SHARED_CLASSES)), located)
     table_scores = np.append(np.log10((table["known"].to_numpy(np.float64)[order] + 0.5) / smoothed), 0.0)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,6 +153,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 words = tokens(text)
                 states = classes(words, frequent)
                 gain = float(gains[contexts(states), states].sum(dtype=np.float64))
+                if trees:
+                    gain += trees.gains(words, states - 1 - OWN_CLASSES) / np.log(10)
                 distinct_words, times = np.unique(words, return_counts=True)
                 place = np.searchsorted(table_words[:-1], distinct_words)
                 listed = (table_words[place] == distinct_words) & (place < len(order))
