@@ -1,6 +1,6 @@
 """Find licence texts by exact set-similarity search against templates.
 
-A text is cut into overlapping blocks of words. A template is found in a block
+A text is cut into overlapping blocks of words, longer ones for long templates. A template is found in a block
 that holds at least the stated share of its distinct words. Words are ordered by
 how often the whole corpus uses them, rarest first, which gives the usual exact
 filters: a match must share a word of both prefixes (rare words), the block must
@@ -24,7 +24,7 @@ from starmart.llm.text import let, lower_ascii, split_words, whole_text
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASES = "array<struct<label:string,at:int>>"
 FOUND = "array<struct<label:string,share:double>>"
-STRIDE = 32  # a passage of up to 33 words lies whole inside one block of 64
+MIN_STRIDE = 32  # a passage of up to 33 words lies whole inside one block of 64
 
 
 class Template(NamedTuple):
@@ -69,8 +69,11 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES)
     rare = sorted({order[rank] for prefix in prefixes for rank in prefix})
     ranked = F.array(*[F.lit(word) for word in order])
 
-    def block(words: Column, start: Column) -> Column:
-        known = F.filter(F.slice(words, start + 1, 2 * STRIDE), lambda w: w.isin(order))
+    # Half as many words again leave room for words added to a passage.
+    strides = [max(MIN_STRIDE, 3 * len(template.text.split()) // 2) for template in templates]
+
+    def block(words: Column, start: Column, stride: int) -> Column:
+        known = F.filter(F.slice(words, start + 1, 2 * stride), lambda w: w.isin(order))
         ranks = F.sort_array(F.array_distinct(F.transform(known, lambda w: F.array_position(ranked, w).cast("int") - 1)))
         return F.struct(start.alias("start"), ranks.alias("ranks"))
 
@@ -89,7 +92,7 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES)
         starts = F.flatten(
             F.transform(
                 F.filter(blocks, lambda b: overlap(b["ranks"], number).isNotNull()),
-                lambda b: F.sequence(b["start"], b["start"] + STRIDE - 1),
+                lambda b: F.sequence(b["start"], b["start"] + strides[number] - 1),
             )
         )
         exact = F.filter(starts, lambda at: F.slice(words, at + 1, len(parts)) == F.array(*[F.lit(p) for p in parts]))
@@ -100,21 +103,29 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES)
         label, size = F.lit(templates[number].label), len(sets[number])
         return F.transform(shared, lambda n: F.struct(label.alias("label"), (n / size).alias("share")))
 
-    def hits(words: Column, blocks: Column) -> Column:
-        phrases = [phrase_places(words, blocks, n) for n, t in enumerate(templates) if t.phrase]
-        found = [passages(blocks, n) for n, t in enumerate(templates) if not t.phrase]
+    def hits(words: Column, blocks: Column, stride: int) -> Column:
+        phrases = [phrase_places(words, blocks, n) for n, t in enumerate(templates) if t.phrase and strides[n] == stride]
+        found = [passages(blocks, n) for n, t in enumerate(templates) if not t.phrase and strides[n] == stride]
         return F.struct(
             F.concat(F.array().cast(PHRASES), *phrases).alias("phrases"), F.concat(F.array().cast(FOUND), *found).alias("found")
         )
 
-    def scan(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(STRIDE))
+    def search(words: Column, stride: int) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(stride))
         blocks = F.filter(
-            starts, lambda start: F.exists(F.slice(words, start + 1, 2 * STRIDE), lambda w: w.isin(rare))
+            starts, lambda start: F.exists(F.slice(words, start + 1, 2 * stride), lambda w: w.isin(rare))
         )
+        return let(F.transform(blocks, lambda start: block(words, start, stride)), lambda found: hits(words, found, stride))
+
+    def scan(words: Column) -> Column:
         matched = F.when(
             F.exists(words, lambda w: w.isin(rare)),
-            let(F.transform(blocks, lambda start: block(words, start)), lambda found: hits(words, found)),
+            let(
+                F.array(*[search(words, stride) for stride in sorted(set(strides))]),
+                lambda parts: F.struct(
+                    F.flatten(parts["phrases"]).alias("phrases"), F.flatten(parts["found"]).alias("found")
+                ),
+            ),
         )
         return F.struct(F.size(words).cast("long").alias("n_words"), matched.alias("hits"))
 
