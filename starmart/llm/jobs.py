@@ -16,7 +16,10 @@ from starmart.llm import (
     personal_data,
     quality_model,
     source_mix,
+    spelling_variants,
     token_store,
+    url_rules,
+    whitening,
 )
 
 
@@ -79,3 +82,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return jaccard_join.near_duplicates(table(spark, folder, "documents"))
+
+
+def spelling_variant_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual form of every word, from words of the documents that some misprints were added to."""
+    return spelling_variants.group_variants(spelling_variants.count_words(table(spark, folder, "documents"), misprints=True))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the address of every web page is allowed or blocked."""
+    return url_rules.judge_urls(table(spark, folder, "pages"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 largest whitened components of every embedding."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
