@@ -3,9 +3,9 @@
 A written rule names a host with its subdomains and the start of a path; the longest that fits
 decides. The addresses decided this way are the labelled examples: FP-growth finds combinations
 of host and path words that mostly go with one verdict, and those of enough support and
-confidence judge the other addresses. They are matched through an index from word to rules.
-Where several mined rules fit, the one of highest confidence decides, then support, then
-length, then allowing. An address that no rule fits is allowed.
+confidence judge the other addresses. They are matched through an index that holds each rule
+under its rarest word. Where several mined rules fit, the one of highest confidence decides,
+then support, then the shorter, then allowing. An address that no rule fits is allowed.
 
 NULL addresses and those without '://' have an empty host and path, and are allowed. Equal addresses are
 one example each, so copies do not make a rule. An empty table gives an empty result.
@@ -24,6 +24,7 @@ from starmart.llm.text import lower_ascii, row_key, stored
 ALLOW, BLOCK = "allow", "block"
 MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.9
+RULES = "items array<string>, verdict string, confidence double, support double, rarest string"
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,7 @@ def merged_words(examples: DataFrame) -> DataFrame:
 
 
 def mine_rules(examples: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """(items, verdict, confidence, support) of the word combinations that go with a verdict.
+    """(items, verdict, confidence, support, rarest item) of the word combinations that go with a verdict.
 
     ``examples`` has distinct ``words`` arrays and their ``verdict``.
     """
@@ -93,23 +94,27 @@ def mine_rules(examples: DataFrame, min_support: float = MIN_SUPPORT, min_confid
     baskets = rows.join(items, "word").groupBy("key", "verdict").agg(F.collect_set("item").alias("items"))
     baskets = stored(baskets.select(F.array_append("items", F.concat(F.lit("verdict:"), "verdict")).alias("items")), "baskets")
     if baskets.isEmpty():
-        return examples.sparkSession.createDataFrame([], "items array<string>, verdict string, confidence double, support double")
+        return examples.sparkSession.createDataFrame([], RULES)
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.where(F.col("consequent")[0].startswith("verdict:"))
-    return rules.select(
-        F.col("antecedent").alias("items"), F.substring(F.col("consequent")[0], 9, 99).alias("verdict"), "confidence", "support"
-    )
-
-
-def matched(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """(key, mined verdict) of the pages, given by ``key`` and ``words``, that a rule fits."""
-    index = rules.select(
-        F.explode("items").alias("word"),
-        F.struct("confidence", "support", F.size("items").alias("size"), (F.col("verdict") == ALLOW).alias("allows"), "items", "verdict").alias("rule"),
-    )
-    hits = pages.select("key", F.explode("words").alias("word")).join(index, "word").groupBy("key", "rule").agg(F.count("*").alias("n"))
-    whole = hits.where(F.col("n") == F.col("rule.size"))
-    return whole.groupBy("key").agg(F.max("rule").alias("rule")).select("key", F.col("rule.verdict").alias("mined"))
+    verdict = F.substring(F.col("consequent")[0], 9, 99)
+    rules = rules.select(F.col("antecedent").alias("items"), verdict.alias("verdict"), "confidence", "support")
+    rarest = rules.select("items", "verdict", F.explode("items").alias("item")).join(items.where("word = item"), "item")
+    rarest = rarest.groupBy("items", "verdict").agg(F.min_by("item", F.struct("n", "item")).alias("rarest"))
+    rules = stored(rules.join(rarest, ["items", "verdict"]), "url-rules")
+    # A rule that always comes with a better one never decides.
+    best = best_rules(rules.select(F.struct("items", "verdict").alias("key"), F.col("items").alias("words")), rules)
+    useful = best.where((F.col("rule.items") == F.col("key.items")) & (F.col("rule.verdict") == F.col("key.verdict")))
+    return rules.join(useful.select("key.items", "key.verdict"), ["items", "verdict"])
+
+
+def best_rules(sets: DataFrame, rules: DataFrame) -> DataFrame:
+    """(key, rule): the rule that decides each set of words, for the sets that contain a rule's."""
+    order = F.struct("confidence", "support", (-F.size("items")).alias("brevity"), (F.col("verdict") == ALLOW).alias("allows"), "items", "verdict")
+    index = rules.select(F.col("rarest").alias("word"), order.alias("rule"))
+    hits = sets.select("key", "words", F.explode("words").alias("word")).join(index, "word")
+    whole = hits.where(F.size(F.array_except("rule.items", "words")) == 0)
+    return whole.groupBy("key").agg(F.max("rule").alias("rule"))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = WRITTEN_RULES) -> DataFrame:
@@ -119,9 +124,8 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = WRITTEN_RULES) ->
     rows = stored(rows.select(row_key("page_id", "url").alias("key"), "page_id", "host", "path", "written", "words"), "split-urls")
     examples = rows.where("written IS NOT NULL AND size(words) > 0").select("words", "written.verdict").distinct()
     examples = stored(examples, "url-examples")
-    mined = stored(mine_rules(examples), "url-rules")
-    open_rows = rows.where("written IS NULL").select("key", "words").distinct()
-    verdicts = matched(open_rows, mined)
+    mined = stored(mine_rules(examples), "useful-url-rules")
+    verdicts = best_rules(rows.where("written IS NULL").select("key", "words"), mined).select("key", F.col("rule.verdict").alias("mined"))
     return rows.join(verdicts, "key", "left").select(
         "page_id",
         "host",
