@@ -47,6 +47,14 @@ def parse_date_text(c: ColumnLike) -> Column:
     return F.when(shaped, F.try_to_date(head, "yyyy-MM-dd"))
 
 
+def parse_time_text(c: ColumnLike) -> Column:
+    """The instant a text names as ``yyyy-MM-dd HH:mm:ss``, with a blank or T between and perhaps
+    milliseconds; NULL for every other text and for times that do not exist."""
+    x = _col(c)
+    shaped = x.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?\z")
+    return F.when(shaped, x.try_cast("timestamp_ntz"))
+
+
 def same_date_last_year(d: ColumnLike) -> Column:
     """Same day of month 12 months back; 29 February gives 28 February."""
     return F.add_months(_col(d), -12)

@@ -29,6 +29,8 @@ from starmart.operators.dimensions import distinct_members as distinct_op
 from starmart.operators.lookups import hot_keys, lookup_key
 from starmart.operators.ranking import EXACT, count_to_reach
 from starmart.operators.versions import first_and_last
+from starmart.plans import builds
+from starmart.plans import histories as H
 from starmart.plans import maintenance as M
 from starmart.plans import payments as P
 from starmart.plans import reports as R
@@ -46,8 +48,9 @@ def table_path(source_dir: str, table: str) -> str:
 
 
 def staged(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The staged transaction history of a source folder."""
-    return P.stage_transactions(P.read_transactions(spark, table_path(source_dir, HISTORY)))
+    """The staged transaction history of a source folder, published and read as the staging view."""
+    write_view(P.stage_transactions(P.read_transactions(spark, table_path(source_dir, HISTORY))), STAGING_VIEW)
+    return spark.table(STAGING_VIEW)
 
 
 def job_store(spark: SparkSession, name: str) -> TableStore:
@@ -64,7 +67,8 @@ class MartHandle:
         self.cfg = cfg.resolved()
         self.store = store
         self.mart = P.StoredMart(store)
-        counts = {r["table_name"]: r["row_count"] for r in P.refresh_mart(spark, staged(spark, source_dir), store, self.cfg).collect()}
+        refreshed = P.refresh_mart(spark, staged(spark, source_dir), store, self.cfg, keep=["vlr_transacao"])
+        counts = {r["table_name"]: r["row_count"] for r in refreshed.collect()}
         self.counts = counts
         self.broadcast = {t: counts[t] <= self.cfg.broadcast_max_rows for t in P.DIMENSION_TABLES}
 
@@ -73,6 +77,11 @@ class MartHandle:
 
     @property
     def fact(self) -> DataFrame:
+        return self.mart.fact.select(*P.FACT_COLUMNS)
+
+    @property
+    def fact_with_amount_text(self) -> DataFrame:
+        """The fact plus the amount text of each kept row, for sums exact to the cent."""
         return self.mart.fact
 
 
@@ -107,10 +116,8 @@ def _ten(df: DataFrame) -> DataFrame:
 
 
 def stage_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every history row unchanged, published as the staging view the mart reads."""
-    df = staged(spark, source_dir)
-    write_view(df, STAGING_VIEW)
-    return spark.table(STAGING_VIEW)
+    """Every history row unchanged, as every job of the mart reads it."""
+    return staged(spark, source_dir)
 
 
 def audit_columns(spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG) -> DataFrame:
@@ -438,9 +445,17 @@ def fact_transactions_as_written(spark: SparkSession, source_dir: str, cfg: Mart
     return _refreshed_fact(spark, source_dir, replace(cfg, as_written=True))
 
 
-def mart_refresh(spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG) -> DataFrame:
-    """Full refresh into a fresh schema; rows stored per table."""
-    return P.refresh_mart(spark, staged(spark, source_dir), job_store(spark, "mart"), cfg)
+def mart_refresh(spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG, schema: str | None = None) -> DataFrame:
+    """Full refresh of the schema (a fresh one if none is named); rows stored per table."""
+    store = TableStore(spark, schema) if schema else job_store(spark, "mart")
+    return P.refresh_mart(spark, staged(spark, source_dir), store, cfg)
+
+
+def mart_build_and_test(
+    spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG, schema: str = "payments_mart"
+) -> DataFrame:
+    """Rebuild the mart in a named schema and test it; the report, and a logged run that says what failed."""
+    return builds.build_and_test(spark, staged(spark, source_dir), TableStore(spark, schema), cfg).report
 
 
 # --- checks and reports over the stored mart ---------------------------------------------
@@ -469,10 +484,22 @@ def unknown_member_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 def brand_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions and exact amount per card brand (the amount text of each kept row)."""
     h = stored_mart(spark, source_dir)
-    dims = h.mart.dims()
-    # The stored mart was refreshed from these same rows, so its user dimension is complete.
-    fact = P.fact_transactions(staged(spark, source_dir), dims, h.cfg, broadcast=h.broadcast, keep=["vlr_transacao"], users_complete=True)
-    return R.brand_summary(fact, dims[P.BRAND], h.broadcast[P.BRAND])
+    return R.brand_summary(h.fact_with_amount_text, h.table(P.BRAND), h.broadcast[P.BRAND])
+
+
+def amount_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions, users and amount for every combination of year, state, brand and payment method."""
+    h = stored_mart(spark, source_dir)
+    return R.amount_cube(h.fact_with_amount_text, h.mart.dims(), h.broadcast)
+
+
+def conform_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Map spelling variants of a place to one member; stores the mapping and the re-pointed fact."""
+    h = stored_mart(spark, source_dir)
+    store = job_store(spark, "locations")
+    mapping = store.replace(R.location_masters(h.fact, h.table(P.LOCATION)), "dm_loc_geografica_mestre")
+    store.replace(R.repointed_fact(h.fact, mapping, h.cfg.broadcast_max_rows), P.FACT)
+    return mapping
 
 
 def amount_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -560,6 +587,39 @@ def pareto_users_by_amount(spark: SparkSession, source_dir: str, share: float =
     return result.withColumn("share_users_80", ratio.cast("double"))
 
 
+# --- histories of users and transactions --------------------------------------------------
+
+
+def peak_24h_by_user(spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG) -> DataFrame:
+    """Each user's busiest 24 hours: the basis for card limits and misuse alerts."""
+    return H.peak_24h_by_user(staged(spark, source_dir), cfg)
+
+
+def user_location_history(spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG) -> DataFrame:
+    """Where each user lived, as periods without gaps."""
+    return H.user_location_history(staged(spark, source_dir), cfg)
+
+
+def transaction_location_at_time(spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG) -> DataFrame:
+    """Every transaction under the place where its user lived at that moment."""
+    return H.transaction_location_at_time(staged(spark, source_dir), cfg)
+
+
+def transaction_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each transaction first reached each status, from history and deliveries together."""
+    return H.transaction_lifecycle(M.combine_sources(staged(spark, source_dir), feed(spark, source_dir)))
+
+
+def fact_change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows that each delivery lot adds, replaces and leaves unchanged."""
+    return H.fact_change_audit(staged(spark, source_dir), feed(spark, source_dir))
+
+
+def monthly_restatement(spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG) -> DataFrame:
+    """How the deliveries change monthly figures that were already reported."""
+    return H.monthly_restatement(staged(spark, source_dir), feed(spark, source_dir), P.dim_calendar(spark, cfg))
+
+
 # --- sources, sinks and incremental upkeep -----------------------------------------------
 
 

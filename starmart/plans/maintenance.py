@@ -339,25 +339,26 @@ class MartPublisher:
     """Publishes whole mart versions behind one pointer.
 
     Each refresh writes all eight tables into a fresh schema; only when every
-    table is written and checked is the pointer view replaced, in a single
-    catalog step. Readers resolve the pointer once and read every table from
+    table is written and checked is the stored pointer replaced, in a single
+    step. Readers of any session resolve the pointer once and read every table from
     that version, so they see all old tables or all new ones, never a mix.
     """
 
+    POINTER = "publicado"
+
     def __init__(self, spark: SparkSession, name: str = "refined_dw"):
         self.spark = spark
         self.name = name
-        self.pointer = f"{name}_publicado"
+        self.pointer = TableStore(spark, name)
 
     def publish(self, history: DataFrame, cfg: MartConfig, version: str) -> str:
         schema = f"{self.name}_{version}"
-        store = TableStore(self.spark, schema)
-        P.refresh_mart(self.spark, history, store, cfg).collect()
-        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{self.pointer}` AS SELECT '{schema}' AS versao")
+        P.refresh_mart(self.spark, history, TableStore(self.spark, schema), cfg).collect()
+        self.pointer.replace(self.spark.createDataFrame([(schema,)], "versao string").coalesce(1), self.POINTER)
         return schema
 
     def current(self) -> str:
-        return self.spark.table(self.pointer).first()["versao"]
+        return self.pointer.read(self.POINTER).first()["versao"]
 
     def read(self, table: str, version: str | None = None) -> DataFrame:
-        return self.spark.table(f"{version or self.current()}.{table}")
+        return TableStore(self.spark, version or self.current()).read(table)

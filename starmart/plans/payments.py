@@ -365,7 +365,12 @@ def store_dimensions(
 
 
 def refresh_mart(
-    spark: SparkSession, staged: DataFrame, store: TableStore, cfg: MartConfig, latest_table: str | None = None
+    spark: SparkSession,
+    staged: DataFrame,
+    store: TableStore,
+    cfg: MartConfig,
+    latest_table: str | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Full refresh: seven dimensions, key checks, then the fact from the stored dimensions.
 
@@ -373,8 +378,9 @@ def refresh_mart(
     after a stop part-way leaves the same eight tables. With ``latest_table``
     the latest version of each (user, transaction) is also stored under that
     name and the fact is derived from it, so incremental merges start from
-    it without ranking the history a second time. Returns the rows now
-    stored per table.
+    it without ranking the history a second time. ``keep`` names source columns
+    of the kept rows to store after the fact's own. Returns the rows now stored
+    per table.
     """
     cfg = cfg.resolved()
     stored, counts = store_dimensions(spark, staged, store, cfg)
@@ -382,9 +388,9 @@ def refresh_mart(
     broadcast = {t: counts[t] <= cfg.broadcast_max_rows for t in DIMENSION_TABLES}
     if latest_table:
         latest = store.replace(latest_versions(staged, cfg).select(*SOURCE_COLUMNS), latest_table)
-        fact = fact_transactions(latest, stored, cfg, broadcast=broadcast, ranked=True, users_complete=True)
+        fact = fact_transactions(latest, stored, cfg, broadcast=broadcast, keep=keep, ranked=True, users_complete=True)
     else:
-        fact = fact_transactions(staged, stored, cfg, broadcast=broadcast, users_complete=True)
+        fact = fact_transactions(staged, stored, cfg, broadcast=broadcast, keep=keep, users_complete=True)
     counts[FACT] = store.replace(fact, FACT).count()
     rows = [(t, counts[t]) for t in (*DIMENSION_TABLES, FACT)]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")

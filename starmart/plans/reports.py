@@ -9,11 +9,14 @@ several keys may share one label.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.config import UNKNOWN_KEY
-from starmart.functions import dates
+from starmart.functions import dates, text
+from starmart.operators.lookups import fits_broadcast
 from starmart.plans import payments as P
 
 
@@ -267,3 +270,65 @@ def hourly_amount_profile(fact: DataFrame, calendar: DataFrame, broadcast: dict[
         F.sum("n").cast("bigint").alias("n_transactions"),
         F.coalesce(F.sum("a"), F.lit(0.0)).alias("amount"),
     )
+
+
+# Label of each dimension in the cube, in column order.
+CUBE_LABELS = {P.CALENDAR: "nr_ano", P.LOCATION: "ds_uf", P.BRAND: "ds_bnd_cartao", P.PAYMENT: "ds_mtd_pagamento"}
+
+
+def amount_cube(fact_with_amount_text: DataFrame, dims: Mapping[str, DataFrame], broadcast: Mapping[str, bool]) -> DataFrame:
+    """Transactions, distinct known users and exact amount for all 16 subsets of the four labels.
+
+    A label outside the subset is NULL, meaning all. Rows are first reduced to one per user and
+    label combination and then gathered by user, so that users are counted once in every subset
+    without sending each row sixteen times: only the totals of a task leave it.
+    """
+    per_key = fact_with_amount_text.groupBy(*[P.FACT_KEYS[t] for t in CUBE_LABELS], P.FACT_KEYS[P.USER]).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("vlr_transacao").cast("decimal(38,2)")).alias("a")
+    )
+    for table, label in CUBE_LABELS.items():
+        per_key = _join_dim(per_key, P.FACT_KEYS[table], dims[table], broadcast[table], label)
+    labels = list(CUBE_LABELS.values())
+    user = F.when(F.col(P.FACT_KEYS[P.USER]) != UNKNOWN_KEY, F.col(P.FACT_KEYS[P.USER])).alias("user")
+    per_user = per_key.groupBy(user, *labels).agg(F.sum("n").alias("n"), F.sum("a").alias("a"))
+    subset = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(labels) - 1))).alias("subset")
+    # A user has at most one row per label combination, the unknown user too.
+    cells = per_user.repartition("user").select(subset, "*")
+    for place, label in enumerate(labels):
+        cells = cells.withColumn(label, F.when(F.col("subset").bitwiseAND(2**place) != 0, F.col(label)))
+    users = cells.groupBy("subset", *labels, "user").agg(F.sum("n").alias("n"), F.sum("a").alias("a"))
+    return users.groupBy("subset", *labels).agg(
+        F.sum("n").cast("long").alias("n_transactions"),
+        F.count("user").alias("n_users"),
+        F.coalesce(F.sum("a"), F.lit(0)).cast("decimal(38,2)").alias("amount"),
+    ).drop("subset")
+
+
+def location_masters(fact: DataFrame, location: DataFrame) -> DataFrame:
+    """Per location member: its number of fact rows and the master of its place.
+
+    Members that differ only in case, accents and outer spaces are one place; the one with most
+    fact rows is its master, then the first in code-point order.
+    """
+    used = fact.groupBy(F.col("dm_loc_geografica_sk").alias("sk")).agg(F.count(F.lit(1)).alias("n_transactions"))
+    members = location.where(F.col("sk") != UNKNOWN_KEY).select("sk", "ds_municipio", "ds_uf").join(used, "sk", "left")
+    members = members.withColumns(
+        {
+            "n_transactions": F.coalesce("n_transactions", F.lit(0).cast("long")),
+            "city": text.fold_for_matching("ds_municipio"),
+            "state": text.fold_for_matching("ds_uf"),
+        }
+    )
+    first = F.min(F.struct((-F.col("n_transactions")).alias("order"), "ds_municipio", "ds_uf", "sk"))
+    masters = members.groupBy("city", "state").agg(first["sk"].alias("master_sk"))
+    return members.join(masters, ["city", "state"]).select("sk", "ds_municipio", "ds_uf", "master_sk", "n_transactions")
+
+
+def repointed_fact(fact: DataFrame, mapping: DataFrame, broadcast_max_rows: int) -> DataFrame:
+    """The fact with every location key replaced by its master; the unknown member stays."""
+    key = "dm_loc_geografica_sk"
+    variants = mapping.where("sk <> master_sk").select(F.col("sk").alias(key), "master_sk")
+    if fits_broadcast(variants, broadcast_max_rows):
+        variants = F.broadcast(variants)
+    found = fact.join(variants, key, "left").withColumn(key, F.coalesce("master_sk", key))
+    return found.select(*fact.columns)

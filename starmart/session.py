@@ -55,6 +55,50 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+class FileSystem:
+    """Small files on whatever storage holds a path, without a Spark job."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._text = spark._jvm.org.apache.commons.io.IOUtils
+        self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _path(self, path: str):
+        return self._hadoop.Path(path)
+
+    def names(self, folder: str) -> list[str]:
+        """Names of the files in a folder; none if it does not exist."""
+        if not self._files.exists(self._path(folder)):
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(self._path(folder))]
+
+    def read(self, path: str) -> str:
+        stream = self._files.open(self._path(path))
+        try:
+            return self._text.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def create(self, path: str, text: str) -> None:
+        """Write a new file; fails if it exists, so two writers cannot log the same version."""
+        stream = self._files.create(self._path(path), False)
+        try:
+            stream.write(text.encode("utf-8"))
+        finally:
+            stream.close()
+
+    def remove(self, path: str) -> None:
+        self._files.delete(self._path(path), True)
+
+
+def shared_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder below the checkpoint root that every session with these settings finds again."""
+    path = "/".join([checkpoint_root(spark), "starmart", *parts])
+    if "://" not in path:
+        os.makedirs(path, exist_ok=True)
+    return path
+
+
 _RUN_ID = uuid.uuid4().hex[:12]
 
 

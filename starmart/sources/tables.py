@@ -4,21 +4,32 @@ Stored tables are versioned: every write goes to a new folder and the catalog
 entry is then pointed at it in one metadata step. A reader therefore sees the
 old rows or the new ones, never a half-written folder, and a plan that reads
 a table can safely replace that same table. Each table also logs its versions
-beside its data, so a new process with an empty catalog finds the current one.
+beside its data, in a folder named after the schema alone, so another session
+or a new process finds the current one.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from starmart.session import work_dir
+from starmart.session import FileSystem, shared_dir
 
-VERSION_LOG = "number long, path string, partitioned boolean"
+# Versions of a table that stay readable: the current one and the one that running queries may still read.
+VERSIONS_KEPT = 2
+
+
+@dataclass(frozen=True)
+class Version:
+    """One logged version of a stored table."""
+
+    number: int
+    path: str
+    partitioned: bool
 
 
 class MissingColumnsError(ValueError):
@@ -57,33 +68,33 @@ class TableStore:
     def __init__(self, spark: SparkSession, schema: str, root: str | None = None):
         self.spark = spark
         self.schema = schema
-        self.root = root or work_dir(spark, "warehouse", schema)
-        self._numbers: dict[str, int] = {}  # last logged version per table; a table has one writer at a time
+        self.root = root or shared_dir(spark, "warehouse", schema)
+        self.files = FileSystem(spark, self.root)
+        self._registered: dict[str, int] = {}  # version number that this session's catalog shows
+        self._written: dict[str, list[str]] = {}  # version folders that this object wrote, oldest first
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(schema)} LOCATION '{self.root}'")
 
     def qualified(self, name: str) -> str:
         return f"{self.schema}.{name}"
 
     def exists(self, name: str) -> bool:
-        """True if the catalog has the table, or can take its current version from the table's log."""
-        if self._in_catalog(name):
-            return True
-        logged = self._logged_version(name)
-        if logged:
-            self._register(name, logged["path"], logged["partitioned"])
-        return logged is not None
+        """True if the table has a version; the catalog then shows the last one that any session logged."""
+        version = self._last_version(name)
+        if version is None:
+            return self._in_catalog(name)
+        if self._registered.get(name) != version.number:
+            self._register(name, version)
+        return True
 
     def _in_catalog(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
 
-    def _logged_version(self, name: str) -> Row | None:
-        try:
-            versions = self.spark.read.schema(VERSION_LOG).json(f"{self.root}/{name}/versions")
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-        return versions.orderBy(F.desc("number")).first()
+    def _log_folder(self, name: str) -> str:
+        return f"{self.root}/{name}/versions"
+
+    def _last_version(self, name: str) -> Version | None:
+        logged = self.files.names(self._log_folder(name))
+        return Version(**json.loads(self.files.read(f"{self._log_folder(name)}/{max(logged)}"))) if logged else None
 
     def version_path(self, name: str) -> str:
         return f"{self.root}/{name}/v-{uuid.uuid4().hex}"
@@ -103,28 +114,34 @@ class TableStore:
         A partitioned version is published as a view over its folder, so its
         partitions are discovered from the folder itself on every read.
         """
-        if name not in self._numbers:
-            last = self._logged_version(name)
-            self._numbers[name] = last["number"] if last else 0
-        self._numbers[name] += 1
-        log = self.spark.createDataFrame([(self._numbers[name], path, partitioned)], VERSION_LOG).coalesce(1)
-        log.write.mode("append").json(f"{self.root}/{name}/versions")
-        self._register(name, path, partitioned)
-
-    def _register(self, name: str, path: str, partitioned: bool) -> None:
+        last = self._last_version(name)
+        version = Version(last.number + 1 if last else 1, path, partitioned)
+        self.files.create(f"{self._log_folder(name)}/{version.number:012d}.json", json.dumps(asdict(version)))
+        self._register(name, version)
+
+    def _register(self, name: str, version: Version) -> None:
         q = _quote(self.qualified(name))
-        if partitioned:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {q} AS SELECT * FROM parquet.`{path}`")
+        if version.partitioned:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {q} AS SELECT * FROM parquet.`{version.path}`")
         elif self._in_catalog(name):
-            self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
+            self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{version.path}'")
             self.spark.sql(f"REFRESH TABLE {q}")
         else:
-            self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{path}'")
+            self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{version.path}'")
+        self._registered[name] = version.number
 
     def replace(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace table ``name`` with df's rows and return the stored table."""
+        """Replace table ``name`` with df's rows and return the stored table.
+
+        Versions that this object wrote are removed once two newer ones exist, so a table that is
+        merged into again and again does not fill the disk.
+        """
         path = self.write_files(df, name, partition_by)
         self.point(name, path, partitioned=bool(partition_by))
+        written = self._written.setdefault(name, [])
+        written.append(path)
+        while len(written) > VERSIONS_KEPT:
+            self.files.remove(written.pop(0))
         return self.read(name)
 
     def read(self, name: str, required: Sequence[str] = ()) -> DataFrame:

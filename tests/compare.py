@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
-from collections import Counter
 
 import duckdb
 
@@ -21,37 +20,36 @@ def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v: object, digits: int) -> object:
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.{digits}g}")
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 2)
-    if isinstance(v, dt.datetime):
-        return v.isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    return v
+def _parts(row: tuple) -> tuple[tuple, tuple[float, ...]]:
+    """The values of a row that must be equal, and those that may differ by rounding."""
+    exact, floats = [], []
+    for v in row:
+        if isinstance(v, float) and not math.isnan(v):
+            floats.append(v)
+            exact.append("float")
+        elif isinstance(v, decimal.Decimal):
+            exact.append(str(round(v, 2)))
+        else:
+            exact.append(v.isoformat() if isinstance(v, dt.date) else v)
+    return tuple(exact), tuple(floats)
 
 
-def normalised(rows: list[tuple], digits: int = 10) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
+def _alike(one: tuple, two: tuple) -> bool:
+    return one[0] == two[0] and all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6) for x, y in zip(one[1], two[1]))
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def diff(spark_result: tuple[list[str], list[tuple]], duck_result: tuple[list[str], list[tuple]], digits: int = 10) -> str:
+def diff(spark_result: tuple[list[str], list[tuple]], duck_result: tuple[list[str], list[tuple]]) -> str:
     """Empty when both results hold the same rows (any order); else a short report."""
     s_cols, s_rows = spark_result
     d_cols, d_rows = duck_result
     if list(s_cols) != list(d_cols):
         return f"columns differ: {s_cols} vs {d_cols}"
-    a, b = normalised(s_rows, digits), normalised(d_rows, digits)
-    if a == b:
-        return ""
-    only_s = list((a - b).elements())[:3]
-    only_d = list((b - a).elements())[:3]
-    return f"{sum((a - b).values())} rows only in Spark, e.g. {only_s}; {sum((b - a).values())} only in DuckDB, e.g. {only_d}"
+    if len(s_rows) != len(d_rows):
+        return f"{len(s_rows)} rows in Spark, {len(d_rows)} in DuckDB"
+    ours, theirs = (sorted(map(_parts, rows), key=lambda parts: (repr(parts[0]), parts[1])) for rows in (s_rows, d_rows))
+    different = [(one, two) for one, two in zip(ours, theirs) if not _alike(one, two)]
+    return f"{len(different)} rows differ, e.g. {different[:3]}" if different else ""
