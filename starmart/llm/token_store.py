@@ -4,7 +4,8 @@ Documents are sorted by doc_id and packed into shards of bounded size. A shard
 is one row: raw ids (little-endian unsigned 32-bit) of its documents back to back,
 the documents' places, and a minimal perfect hash of its keys. A lookup hashes the
 key twice, reads one slot, and compares the stored fingerprint, so an absent key is
-recognised.
+recognised. Most words of a corpus repeat, so each different word is encoded once and its
+ids are reused, as long as the tokenizer never joins text across white space.
 
 Shards are written by Spark's Parquet writer, which commits whole tasks only, so lost
 executors leave no half-written shard. NULL text is empty: its ids are the end id alone.
@@ -14,7 +15,9 @@ NULL keys come first and are not indexed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -25,6 +28,13 @@ from starmart.llm.text import stored
 
 SHARD_TOKENS = 1_000_000
 KEYS_PER_BUCKET = 4
+TRIES_AT_ONCE = 1 << 14
+TEXTS_AT_ONCE = 256
+REMEMBERED = 5_000_000  # characters of the words whose ids are kept in a task
+# A word with the white space before it, and white space at the end.
+PIECE = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
+# Characters that count as white space for some regular expressions only, or join with a blank after them.
+RARE_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u2060\u3000\ufeff]")
 SHARDS = (
     "first_key long, last_key long, seq int, n_docs long, n_tokens long, payload binary, "
     "keys binary, has_key binary, offsets binary, seeds binary, slots binary, fingerprints binary"
@@ -43,22 +53,37 @@ def mixed(keys: np.ndarray, seed: np.ndarray | int) -> np.ndarray:
 def perfect_hash(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Seeds per bucket and the slot of each distinct key: n keys fill n slots without a gap.
 
-    Large buckets choose first; each tries seeds until all of its keys fall on free slots.
+    Large buckets choose first. All buckets of one size try many seeds at once; each takes its first
+    seed that puts its keys on free slots, and those that collide with a bucket before them try again.
     """
     n = len(keys)
     seeds = np.zeros(max(1, -(-n // KEYS_PER_BUCKET)), dtype=np.uint32)
     slots, taken = np.zeros(n, dtype=np.int64), np.zeros(n, dtype=bool)
-    buckets = mixed(keys, 0) % np.uint64(len(seeds))
+    buckets = (mixed(keys, 0) % np.uint64(len(seeds))).astype(np.int64)
     order = np.argsort(buckets, kind="stable")
-    groups = np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1) if n else []
-    for group in sorted(groups, key=len, reverse=True):
-        seed = 0
-        while True:
-            seed += 1
-            at = (mixed(keys[group], seed) % np.uint64(n)).astype(np.int64)
-            if not taken[at].any() and len(np.unique(at)) == len(at):
-                break
-        taken[at], slots[group], seeds[buckets[group[0]]] = True, at, seed
+    sizes = np.bincount(buckets, minlength=len(seeds))
+    starts = np.cumsum(sizes) - sizes
+    for size in np.unique(sizes[sizes > 0])[::-1]:
+        open_buckets = np.flatnonzero(sizes == size)
+        members = order[starts[open_buckets][:, None] + np.arange(size)]
+        seed = 1
+        while len(open_buckets):
+            tries = np.arange(seed, seed + max(1, TRIES_AT_ONCE // members.size))
+            at = (mixed(keys[members][:, None, :], tries[None, :, None]) % np.uint64(n)).astype(np.int64)
+            ordered = np.sort(at, axis=2)
+            free = ~taken[at].any(axis=2) & (ordered[:, :, 1:] != ordered[:, :, :-1]).all(axis=2)
+            choice = free.argmax(axis=1)
+            chosen = at[np.arange(len(at)), choice]
+            able = np.flatnonzero(free.any(axis=1))
+            places, first = np.unique(chosen[able], return_index=True)
+            owner = np.zeros(n, dtype=np.int64)
+            owner[places] = able[first // size]
+            placed = able[(owner[chosen[able]] == able[:, None]).all(axis=1)]
+            taken[chosen[placed]] = True
+            slots[members[placed]] = chosen[placed]
+            seeds[open_buckets[placed]] = tries[choice[placed]]
+            rest = np.setdiff1d(np.arange(len(open_buckets)), placed)
+            open_buckets, members, seed = open_buckets[rest], members[rest], seed + len(tries)
     return seeds, slots
 
 
@@ -71,11 +96,11 @@ def fingerprints(keys: np.ndarray) -> np.ndarray:
     return (mixed(keys, 2**40) >> np.uint64(32)).astype(np.uint32)
 
 
-def pack_shard(keys: list, ids: list[np.ndarray], seq: int) -> dict:
-    """One shard of documents in key order."""
+def pack_shard(keys: list, ids: list[bytes], seq: int) -> dict:
+    """One shard of documents in key order, from the raw ids of each."""
     has_key = np.array([not pd.isna(key) for key in keys])
     numbers = np.array([0 if pd.isna(key) else int(key) for key in keys], dtype=np.int64)
-    offsets = np.concatenate([[0], np.cumsum([len(one) for one in ids])]).astype(np.int64)
+    offsets = np.concatenate([[0], np.cumsum([len(one) // 4 for one in ids])]).astype(np.int64)
     known = np.flatnonzero(has_key)
     distinct, first = np.unique(numbers[known], return_index=True)
     seeds, places = perfect_hash(distinct)
@@ -87,7 +112,7 @@ def pack_shard(keys: list, ids: list[np.ndarray], seq: int) -> dict:
         "seq": seq,
         "n_docs": len(keys),
         "n_tokens": int(offsets[-1]),
-        "payload": np.concatenate(ids).astype("<u4").tobytes(),
+        "payload": b"".join(ids),
         "keys": numbers.tobytes(),
         "has_key": has_key.tobytes(),
         "offsets": offsets.tobytes(),
@@ -120,25 +145,63 @@ class Shard:
         return self.ids[self.offsets[place] : self.offsets[place + 1]]
 
 
+def keeps_words_apart(definition: str) -> bool:
+    """True if the tokenizer never joins characters across the beginning of white space."""
+    parts = json.loads(definition)
+    split = parts.get("pre_tokenizer") or {}
+    by_bytes = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space", True)
+    plain = not any(token.get("lstrip") or token.get("rstrip") or re.search(r"\s", token["content"]) for token in parts.get("added_tokens", []))
+    return by_bytes and plain and not parts.get("normalizer") and not parts.get("truncation") and not parts.get("padding")
+
+
+def raw_ids(ids: Sequence[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return np.array(ids, dtype="<u4").tobytes()
+
+
+class Encoder:
+    """Encodes texts; remembers the ids of words up to a bounded number of characters."""
+
+    def __init__(self, definition: str) -> None:
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.by_word = keeps_words_apart(definition)
+        self.known: dict[str, bytes] = {}
+        self.held = 0
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if not texts:
+            return []
+        # Texts with rare white space are encoded whole.
+        pieces = [PIECE.findall(text) if self.by_word and not RARE_SPACE.search(text) else [text] for text in texts]
+        if self.held > REMEMBERED:
+            self.known, self.held = {}, 0
+        new = list(set().union(*pieces) - self.known.keys())
+        for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[piece] = raw_ids(encoded.ids)
+        self.held += sum(map(len, new))
+        return [b"".join(map(self.known.__getitem__, parts)) for parts in pieces]
+
+
 def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int = 2) -> DataFrame:
     """Encode every text and store the shards; returns them with ``start``, the ids before each shard."""
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition)
+        encoder, end = Encoder(definition), raw_ids([end_id])
         keys, ids, size, seq = [], [], 0, 0
         for batch in batches:
-            for key, text in zip(batch["doc_id"], batch["text"]):
-                encoded = tokenizer.encode_batch_fast([text or ""], add_special_tokens=False)[0].ids
-                keys.append(key)
-                ids.append(np.array([*encoded, end_id], dtype=np.uint32))
-                size += len(ids[-1])
-                if size >= SHARD_TOKENS:
-                    yield pd.DataFrame([pack_shard(keys, ids, seq)])
-                    keys, ids, size, seq = [], [], 0, seq + 1
+            for first in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[first : first + TEXTS_AT_ONCE]
+                for key, encoded in zip(part["doc_id"], encoder.encode([text or "" for text in part["text"]])):
+                    keys.append(key)
+                    ids.append(encoded + end)
+                    size += len(ids[-1]) // 4
+                    if size >= SHARD_TOKENS:
+                        yield pd.DataFrame([pack_shard(keys, ids, seq)])
+                        keys, ids, size, seq = [], [], 0, seq + 1
         if keys:
             yield pd.DataFrame([pack_shard(keys, ids, seq)])
 
