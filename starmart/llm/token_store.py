@@ -16,8 +16,10 @@ NULL keys come first and are not indexed.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,9 +32,11 @@ SHARD_TOKENS = 1_000_000
 KEYS_PER_BUCKET = 4
 TRIES_AT_ONCE = 1 << 14
 TEXTS_AT_ONCE = 256
-REMEMBERED = 5_000_000  # characters of the words whose ids are kept in a task
+REMEMBERED = 2_000_000  # characters of words after which a worker process drops those not met since
 # A word with the white space before it, and white space at the end.
 PIECE = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
+# A word with at most one blank before it: a line break around it never changes its ids.
+LONE_WORD = re.compile(r" ?[^ \t\r\n]+")
 # Characters that count as white space for some regular expressions only, or join with a blank after them.
 RARE_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u2060\u3000\ufeff]")
 SHARDS = (
@@ -160,37 +164,67 @@ def raw_ids(ids: Sequence[int]) -> bytes:
 
 
 class Encoder:
-    """Encodes texts; remembers the ids of words up to a bounded number of characters."""
+    """Encodes texts; remembers the ids of the words met lately.
+
+    Words are kept in two sets of bounded size. When the newer one is full it becomes the older
+    one, whose words are dropped next time unless they are met again: frequent words stay.
+    """
 
     def __init__(self, definition: str) -> None:
+        # Spark runs a task per core already; threads of the library's own would only compete with them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.by_word = keeps_words_apart(definition)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.held = 0
 
+    def encode_new(self, pieces: set[str]) -> dict[str, bytes]:
+        """Ids of pieces not met before. Most are encoded in one go, as lines of one text."""
+        lone = [piece for piece in pieces if self.by_word and LONE_WORD.fullmatch(piece)]
+        lines, line_break = self.tokenizer.encode_batch_fast(["".join(piece + "\n" for piece in lone), "\n"], add_special_tokens=False)
+        ids = np.array(lines.ids, dtype="<u4")
+        ends = np.flatnonzero(ids == line_break.ids[0]) if len(line_break.ids) == 1 else []
+        if len(ends) != len(lone):
+            lone, ends = [], []
+        raw, found, start = ids.tobytes(), {}, 0
+        for piece, end in zip(lone, 4 * np.asarray(ends, dtype=np.int64)):
+            found[piece] = raw[start:end]
+            start = end + 4
+        rest = list(pieces - found.keys())
+        found.update(zip(rest, (raw_ids(one.ids) for one in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))))
+        return found
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not texts:
             return []
         # Texts with rare white space are encoded whole.
         pieces = [PIECE.findall(text) if self.by_word and not RARE_SPACE.search(text) else [text] for text in texts]
         if self.held > REMEMBERED:
-            self.known, self.held = {}, 0
-        new = list(set().union(*pieces) - self.known.keys())
-        for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = raw_ids(encoded.ids)
-        self.held += sum(map(len, new))
+            self.known, self.older, self.held = {}, self.known, 0
+        missing = set().union(*pieces) - self.known.keys()
+        again = missing & self.older.keys()
+        self.known.update((piece, self.older[piece]) for piece in again)
+        self.known.update(self.encode_new(missing - again))
+        self.held += sum(map(len, missing))
         return [b"".join(map(self.known.__getitem__, parts)) for parts in pieces]
 
 
+@lru_cache(maxsize=1)
+def encoder_of_process(definition: str) -> Encoder:
+    """One encoder for all tasks that a worker process runs, so that they share what it remembers."""
+    return Encoder(definition)
+
+
 def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int = 2) -> DataFrame:
     """Encode every text and store the shards; returns them with ``start``, the ids before each shard."""
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = Encoder(definition), raw_ids([end_id])
+        encoder, end = encoder_of_process(definition), raw_ids([end_id])
         keys, ids, size, seq = [], [], 0, 0
         for batch in batches:
             for first in range(0, len(batch), TEXTS_AT_ONCE):
