@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.chains import chain_ends
 from starmart.llm.text import stored
 
 LETTERS = re.compile("[a-zÀ-ÿ]+")
@@ -188,17 +189,6 @@ def near_words(words: DataFrame) -> DataFrame:
     return files.mapInPandas(compare, "word string, near string, near_n long")
 
 
-def last_forms(forms: DataFrame) -> DataFrame:
-    """(word, root) for (word, form): where following forms ends. Each round doubles the steps taken."""
-    roots = stored(forms.select("word", F.col("form").alias("root")), "roots")
-    while True:
-        ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        step = stored(roots.join(ahead, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "roots")
-        roots = step.select("word", "root")
-        if step.where("moved").isEmpty():
-            return roots
-
-
 def group_variants(words: DataFrame) -> DataFrame:
     """word, form, root, n, n_near and form_n of every word of a (word, n) table.
 
@@ -218,5 +208,7 @@ def group_variants(words: DataFrame) -> DataFrame:
         F.when(frequent, best_n).alias("form_n"),
     )
     judged = stored(judged, "judged-words")
-    roots = last_forms(judged.where("form IS NOT NULL"))
+    # A form is several times as frequent as its variant, so forms never lead in a circle.
+    chains = judged.where("form IS NOT NULL").select(F.col("word").alias("node"), F.col("form").alias("next"))
+    roots = chain_ends(chains).toDF("word", "root")
     return judged.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
