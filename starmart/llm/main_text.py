@@ -1,17 +1,17 @@
 """Extract the main text of web pages with a tree-structured graphical model.
 
-Every DOM element is a node with two states, content or not. The potential of a
-parent-child pair is the probability of the child's state given its features and
-its parent's state. These potentials are normalised, so every upward message of the
-sum-product algorithm is 1 and the downward pass gives each node's exact marginal.
-Text is kept where the marginal is above one half.
+Every DOM element is a node with two states: it leads to content or not. A node has a
+potential from its features, and each parent-child pair one from both states. Messages
+passed from the leaves up and from the root down give every node's exact marginal, so an
+element is judged by what it holds as well as by what holds it. Text is kept where the
+marginal is above one half.
 
 The model learns from labelled pages. Pages that mark their article themselves
 (``article`` or ``main`` elements) label their own nodes; a bounded number of them
 is enough. A few written examples add what such pages may lack, like comments inside an article.
 All of them are also learned with the article in a plain ``div`` or ``section``, so that
 pages without marks are read too. NULL or empty html gives an empty text, and broken
-markup is read as far as it goes.
+markup is read as far as it goes. Line breaks inside a block count as white space.
 """
 
 from __future__ import annotations
@@ -47,6 +47,10 @@ EXAMPLES = [
     "<aside><p>See also this one.</p></aside><section class=comments><h2>Comments</h2><div><p>I liked it.</p></div></section></article></body>",
     "<body><div class=sidebar><p>Latest news of today.</p></div><main><div class=content><h2>Title</h2><p>Some text.</p>"
     "<ul><li>One point</li></ul><div class=ad><p>Buy now and save.</p></div><form><p>Your name</p></form></div></main></body>",
+    "<body><header><p>Name of the site</p></header><nav><a href='/'>Home</a><ul><li><a href='/news'>News</a></li></ul></nav>"
+    "<article><h1>Title</h1><p>First part of it.</p><p>Second part of it.</p></article><footer><p>All rights reserved.</p></footer></body>",
+    "<body><nav><a href='/'>Start</a></nav><article><h2>A longer title</h2><p>It began on a cold morning.</p><p>Nobody knew why it ended.</p>"
+    "</article><div class=comments><p>Great read</p></div><footer>Write to us</footer></body>",
 ]
 
 
@@ -69,6 +73,8 @@ class Tree(HTMLParser):
             self._end("li", INLINE | {"p"})
         if tag not in INLINE:
             self.breaks.append(len(self.pieces))
+        if tag == "br":
+            self.pieces.append((self.open[-1], " "))
         if tag in VOID:
             return
         self.tags.append(tag)
@@ -126,7 +132,7 @@ def node_features(tree: Tree) -> np.ndarray:
 
 
 def own_labels(tree: Tree) -> np.ndarray | None:
-    """1 inside the page's marked article, 0 elsewhere; None for pages that mark none."""
+    """1 inside the page's marked article and on the way to it, 0 elsewhere; None for pages that mark none."""
     if not CONTENT_TAGS.intersection(tree.tags):
         return None
     labels = np.zeros(len(tree.tags), dtype=int)
@@ -134,12 +140,27 @@ def own_labels(tree: Tree) -> np.ndarray | None:
         tag, name = tree.tags[node], tree.names[node]
         barred = tag in OTHER_TAGS or tag in HIDDEN or OTHER_NAMES.search(name)
         labels[node] = 0 if barred else int(tag in CONTENT_TAGS or labels[tree.parents[node]])
+    for node in range(len(tree.tags) - 1, 0, -1):
+        labels[tree.parents[node]] |= labels[node] and tree.tags[node] not in HIDDEN
     return labels
 
 
-def train(pages: list[str], steps: int = 1500, rate: float = 1.0) -> tuple[np.ndarray, float]:
-    """Node weights and the pull of a content parent that best predict each node from its features and its parent."""
-    features, labels = [np.zeros((0, N_FEATURES + 1))], [np.zeros(0)]
+def neighbour_columns(tree: Tree, states: np.ndarray) -> np.ndarray:
+    """What each node's neighbours add to its log-odds, per unit of the two pair potentials.
+
+    The potentials are those of a content parent with a content child and with another child; pairs
+    under another parent have none.
+    """
+    parents = np.array(tree.parents)
+    content = np.bincount(parents[1:], weights=states[1:], minlength=len(states))
+    others = np.bincount(parents[1:], minlength=len(states)) - content
+    above = states[parents]
+    return np.column_stack([above + content, others - above])
+
+
+def train(pages: list[str], steps: int = 12) -> tuple[np.ndarray, np.ndarray]:
+    """Feature weights and pair potentials that best predict each node from its features and all its neighbours."""
+    features, labels = [np.zeros((0, N_FEATURES + 2))], [np.zeros(0)]
     for html in [*pages, *EXAMPLES * (1 + len(pages) // 4)]:
         tree = Tree(html)
         states = own_labels(tree)
@@ -147,32 +168,47 @@ def train(pages: list[str], steps: int = 1500, rate: float = 1.0) -> tuple[np.nd
             continue
         # Each page counts twice, the second time with its article in a plain element: many pages do not mark theirs.
         for _ in range(2):
-            features.append(np.column_stack([node_features(tree), states[tree.parents]])[1:])
+            features.append(np.column_stack([node_features(tree), neighbour_columns(tree, states)])[1:])
             labels.append(states[1:])
             tree.tags = [PLAIN_TAGS.get(tag, tag) for tag in tree.tags]
     x, y = np.concatenate(features), np.concatenate(labels)
-    weights = np.zeros(N_FEATURES + 1)
+    weights, penalty = np.zeros(N_FEATURES + 2), np.eye(N_FEATURES + 2) / max(len(y), 1)
     for _ in range(steps if len(y) else 0):
-        weights -= rate * (x.T @ (1 / (1 + np.exp(-x @ weights)) - y) / len(y) + 1e-4 * weights)
-    return weights[:-1], float(weights[-1])
+        chance = 1 / (1 + np.exp(-np.clip(x @ weights, -500, 500)))
+        slope = x.T @ (chance - y) / len(y) + penalty @ weights
+        bend = (x * (chance * (1 - chance))[:, None]).T @ x / len(y) + penalty
+        weights -= np.linalg.solve(bend, slope)
+    return weights[:-2], weights[-2:]
 
 
-def marginals(tree: Tree, weights: np.ndarray, coupling: float) -> np.ndarray:
-    """P(content) of every node, summed over its parent's states from the root down."""
-    scores = node_features(tree) @ weights
-    alone, inside = (1 / (1 + np.exp(-np.clip(scores + pull, -500, 500))) for pull in (0.0, coupling))
-    content = np.zeros(len(scores))
-    for node in range(1, len(scores)):
-        above = content[tree.parents[node]]
-        content[node] = (1 - above) * alone[node] + above * inside[node]
-    return content
+def marginals(tree: Tree, weights: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """P(content) of every node by sum-product: messages from the leaves up, then from the root down."""
+    n = len(tree.tags)
+    # Log-odds of content from the node itself and everything below it.
+    below = (node_features(tree) @ weights).tolist()
+    both, parent_only = (float(value) for value in pairs)
+    up = [0.0] * n
+
+    def message(odds: float) -> float:
+        """Log-odds that one end of a pair sends to the other, from its own log-odds without that pair."""
+        return float(np.logaddexp(parent_only, both + odds) - np.logaddexp(0.0, odds))
+
+    for node in range(n - 1, 0, -1):
+        up[node] = message(below[node])
+        below[tree.parents[node]] += up[node]
+    whole = list(below)
+    for node in range(1, n):
+        above = whole[tree.parents[node]] - up[node]
+        # The pair potential of the child's states, summed over the parent's.
+        whole[node] += float(np.logaddexp(0.0, both + above) - np.logaddexp(0.0, parent_only + above))
+    return 1 / (1 + np.exp(-np.clip(whole, -500, 500)))
 
 
-def main_text(html: str | None, weights: np.ndarray, coupling: float) -> str:
+def main_text(html: str | None, weights: np.ndarray, pairs: np.ndarray) -> str:
     if not html:
         return ""
     tree = Tree(html)
-    content = marginals(tree, weights, coupling) > 0.5
+    content = marginals(tree, weights, pairs) > 0.5
     hidden = np.zeros(len(tree.tags), dtype=bool)
     for node in range(1, len(tree.tags)):
         hidden[node] = hidden[tree.parents[node]] or tree.tags[node] in HIDDEN
@@ -189,12 +225,14 @@ def main_text(html: str | None, weights: np.ndarray, coupling: float) -> str:
 
 def extract_pages(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> DataFrame:
     """page_id, url, text and n_chars of every page; the model learns from at most ``training_pages`` pages."""
-    marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("html").limit(training_pages)
-    weights, coupling = train([row["html"] for row in marked.toLocalIterator()])
+    marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("html")
+    # Ordered by content, so that every run learns from the same pages.
+    chosen = marked.orderBy(F.xxhash64("html"), "html").limit(training_pages)
+    weights, pairs = train([row["html"] for row in chosen.collect()])
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[["page_id", "url"]].assign(text=[main_text(html, weights, coupling) for html in batch["html"]])
+            yield batch[["page_id", "url"]].assign(text=[main_text(html, weights, pairs) for html in batch["html"]])
 
     kinds = {field.name: field.dataType.simpleString() for field in pages.schema}
     schema = f"page_id {kinds['page_id']}, url {kinds['url']}, text string"
