@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.session import fresh_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -43,7 +44,16 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared work folder and read it back.
 
     It survives lost executors, and Spark then knows its size: joins broadcast it only when it is small.
+    The written files stand for the work that led to them, so its shuffle files are removed with the query.
     """
-    path = fresh_dir(table.sparkSession, name)
-    table.write.mode("overwrite").parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    session = table.sparkSession
+    path, before = fresh_dir(session, name), session.conf.get(SHUFFLE_CLEANUP, None)
+    session.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        table.write.mode("overwrite").parquet(path)
+    finally:
+        if before is None:
+            session.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            session.conf.set(SHUFFLE_CLEANUP, before)
+    return session.read.schema(table.schema).parquet(path)
