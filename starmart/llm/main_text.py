@@ -223,12 +223,22 @@ def main_text(html: str | None, weights: np.ndarray, pairs: np.ndarray) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def some_marked_pages(pages: DataFrame, number: int) -> list[str]:
+    """Up to ``number`` different pages that mark their article: those of the lowest hashes, so every run has the same.
+
+    Only hashes are ordered; pages themselves are read once it is known which are wanted.
+    """
+    marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("html", F.xxhash64("html").alias("hash"))
+    lowest = [row["hash"] for row in marked.select("hash").distinct().orderBy("hash").limit(number).collect()]
+    if not lowest:
+        return []
+    wanted = marked.where(F.col("hash") <= lowest[-1]).dropDuplicates(["hash"]).orderBy("hash")
+    return [row["html"] for row in wanted.collect()]
+
+
 def extract_pages(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> DataFrame:
     """page_id, url, text and n_chars of every page; the model learns from at most ``training_pages`` pages."""
-    marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("html")
-    # Ordered by content, so that every run learns from the same pages.
-    chosen = marked.orderBy(F.xxhash64("html"), "html").limit(training_pages)
-    weights, pairs = train([row["html"] for row in chosen.collect()])
+    weights, pairs = train(some_marked_pages(pages, training_pages))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
