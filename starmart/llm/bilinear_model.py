@@ -68,14 +68,35 @@ def count_trigrams(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """Counts of class trigrams over all of ``docs``: at most CLASSES ** 3 rows."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(CLASSES**3, dtype=np.int64)
         for batch in batches:
-            states = [classes(tokens(text), frequent) for text in batch["text"]]
-            grams, n = np.unique(np.concatenate([contexts(s) * CLASSES + s for s in states]), return_counts=True)
-            yield pd.DataFrame({"gram": grams, "n": n})
+            for text in batch["text"]:
+                states = classes(tokens(text), frequent)
+                found, n = np.unique(contexts(states) * CLASSES + states, return_counts=True)
+                total[found] += n
+        seen = np.flatnonzero(total)
+        for start in range(0, len(seen), 100_000):
+            part = seen[start : start + 100_000]
+            yield pd.DataFrame({"gram": part, "n": total[part]})
 
     return docs.select("text").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """The ``size`` words with the highest counts; ties go to the smallest hash.
+
+    A histogram of the counts' magnitudes finds how frequent a word must be, so only
+    little more than ``size`` rows are sorted, however many words there are.
+    """
+    magnitude = F.floor(F.log2("known") * 8)
+    reached, least = 0, 0
+    for row in counts.groupBy(magnitude.alias("magnitude")).count().orderBy(F.desc("magnitude")).collect():
+        reached, least = reached + row["count"], row["magnitude"]
+        if reached >= size:
+            break
+    return counts.where(magnitude >= least).orderBy(F.desc("known"), "word").limit(size)
+
+
 def train(grams: np.ndarray, n: np.ndarray, steps: int = 2000, batch: int = 1024, noise: int = 8, seed: int = 5) -> np.ndarray:
     """Natural log-probabilities, one row per context and one column per class."""
     random = np.random.default_rng(seed)
@@ -117,10 +138,11 @@ def score_documents(docs: DataFrame) -> DataFrame:
     counts = stored(count_words(training), "word-counts")
     sums = counts.agg(F.coalesce(F.sum("known"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     smoothed = sums["n"] + 0.5 * (sums["v"] + 1)
-    table = counts.orderBy(F.desc("known"), "word").limit(TABLE_WORDS).toPandas()
+    # Arrow columns: rows as Python objects would take ten times the driver's memory.
+    table = most_frequent(counts, TABLE_WORDS).toArrow().to_pandas()
     top = table[table["word"] != 0].head(OWN_CLASSES)
     frequent = np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
-    grams = count_trigrams(training, frequent).toPandas()
+    grams = count_trigrams(training, frequent).toArrow().to_pandas()
     gram, n = grams["gram"].to_numpy(np.int64), grams["n"].to_numpy(np.float64)
     distinct = np.ones(CLASSES)
     shared = counts.where(~F.col("word").isin([0, *top["word"].tolist()])).groupBy(F.pmod("word", F.lit(SHARED_CLASSES)).alias("s"))

@@ -6,7 +6,8 @@ the sum of the context vectors decides between both sides. Without a context, wo
 have their share of the corpus counts. Probabilities are normalised by construction.
 
 Tasks train on every text they hold, so training grows with the corpus; the vectors
-of all tasks are averaged, weighted by how often each was used.
+of all tasks are averaged, weighted by how often each was used. They are added up in
+two stages, so no group receives a block from every task.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 DIMENSIONS = 16
 BATCH = 2048
 BLOCK = 256  # vectors sent as one row
+TASKS_ADDED = 256  # tasks whose vectors are added up in one group
 
 
 class WordTrees:
@@ -123,9 +126,11 @@ def train(docs: DataFrame, model: WordTrees, located) -> WordTrees:
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         sums = sum(np.frombuffer(one, np.float32).astype(np.float64) for one in sorted(rows["sums"]))
-        return pd.DataFrame({"block": rows["block"].iloc[:1], "sums": [sums.astype(np.float32).tobytes()]})
+        return rows.head(1).assign(sums=[sums.astype(np.float32).tobytes()])
 
     parts = docs.select("text").mapInPandas(learn, "block long, sums binary")
+    parts = parts.withColumn("tasks", F.floor(F.spark_partition_id() / TASKS_ADDED))
+    parts = parts.groupBy("block", "tasks").applyInPandas(add, "block long, sums binary, tasks long").drop("tasks")
     vectors = np.concatenate([model.branches, model.before])
     for row in parts.groupBy("block").applyInPandas(add, "block long, sums binary").toLocalIterator():
         sums = np.frombuffer(row["sums"], np.float32).reshape(-1, DIMENSIONS + 1)
