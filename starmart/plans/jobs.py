@@ -605,6 +605,21 @@ def transaction_location_at_time(spark: SparkSession, source_dir: str, cfg: Mart
     return H.transaction_location_at_time(staged(spark, source_dir), cfg)
 
 
+def conform_users(spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG) -> DataFrame:
+    """Each transaction once, under one spelling of its user, also when some versions name none."""
+    return H.conform_users(staged(spark, source_dir), cfg)
+
+
+def double_charges(spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG) -> DataFrame:
+    """Possible double charges, for review and refund."""
+    return H.double_charges(staged(spark, source_dir), cfg)
+
+
+def month_end_status_balance(spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG) -> DataFrame:
+    """Pending, refunded and charged-back balances at every month's end, from history and deliveries together."""
+    return H.month_end_status_balance(M.combine_sources(staged(spark, source_dir), feed(spark, source_dir)), cfg)
+
+
 def transaction_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
     """When each transaction first reached each status, from history and deliveries together."""
     return H.transaction_lifecycle(M.combine_sources(staged(spark, source_dir), feed(spark, source_dir)))
