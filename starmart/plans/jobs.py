@@ -29,7 +29,7 @@ from starmart.operators.dimensions import distinct_members as distinct_op
 from starmart.operators.lookups import hot_keys, lookup_key
 from starmart.operators.ranking import EXACT, count_to_reach
 from starmart.operators.versions import first_and_last
-from starmart.plans import builds
+from starmart.plans import builds, deliveries
 from starmart.plans import histories as H
 from starmart.plans import maintenance as M
 from starmart.plans import payments as P
@@ -728,6 +728,13 @@ def merge_feed_into_fact(spark: SparkSession, source_dir: str, cfg: MartConfig =
     return M.merge_rows_into_mart(spark, store, rows, cfg)
 
 
+def mart_incremental_refresh(spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG) -> DataFrame:
+    """Refresh the mart from the history, take in the delivery, and report what changed in each table."""
+    store = job_store(spark, "mart")
+    M.initial_mart(spark, staged(spark, source_dir), store, replace(cfg, load_date=FIRST_LOAD_DATE))
+    return deliveries.take_in_delivery(spark, store, feed(spark, source_dir), cfg)
+
+
 def backfill_fact_by_month(spark: SparkSession, source_dir: str, cfg: MartConfig = JOB_CONFIG) -> DataFrame:
     """The fact written month by month into a fresh folder, with a progress log."""
     store = job_store(spark, "backfill")
