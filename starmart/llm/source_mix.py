@@ -5,8 +5,8 @@ source, documents are taken in key order until the source's word budget is met.
 Whole passes over a source come before the part chosen by keys. Keys derive from
 the content, so reruns agree.
 
-Key order is summed in slices of the key range, so one large source spreads over
-many tasks. NULL text has size 0, NULL sources form the last source, equal rows
+Key order is summed in slices of the key range, cut at measured quantiles, so one large
+source spreads evenly over many tasks, however its weights are distributed. NULL text has size 0, NULL sources form the last source, equal rows
 draw equal keys, and empty tables give empty tables.
 """
 
@@ -15,12 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.text import split_words, stored, whole_text
+from starmart.llm.text import let, split_words, stored, whole_text
 
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MAX_PASSES = 2
 SLICE_ROWS = 2000
+QUANTILES = 100
 
 
 def letter_share(text: Column) -> Column:
@@ -30,12 +31,30 @@ def letter_share(text: Column) -> Column:
     return F.when(length == 0, F.lit(1.0)).otherwise(F.greatest(F.lit(0.05), letters / length))
 
 
+def key_cuts() -> Column:
+    """The quantiles of a source's keys, from the least to the greatest."""
+    return F.percentile_approx("key", [n / QUANTILES for n in range(QUANTILES + 1)])
+
+
+def slice_of_key() -> Column:
+    """Numbers slices in key order. Between two quantiles, keys are taken as evenly spread."""
+
+    def share_before(part: Column) -> Column:
+        low, high = F.get("cuts", part), F.get("cuts", part + 1)
+        inside = F.coalesce((F.col("key") - low) / F.nullif(high - low, F.lit(0.0)), F.lit(1.0))
+        return (part + F.greatest(F.lit(0.0), F.least(inside, F.lit(1.0)))) / QUANTILES
+
+    reached = F.size(F.filter("cuts", lambda cut: cut <= F.col("key"))) - 1
+    part = F.greatest(F.lit(0), F.least(reached, F.lit(QUANTILES - 1)))
+    return F.floor(let(part, share_before) * F.col("source_rows") / SLICE_ROWS)
+
+
 def source_targets(sized: DataFrame) -> DataFrame:
     """Word targets per source: shares by weight, none above its limit, the excess shared again.
 
     Sources fill in order of limit / weight, so one running sum finds those that stop at their limit.
     """
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"), key_cuts().alias("cuts"))
     place = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % len(WEIGHTS)
     everything = Window.partitionBy()
     before = Window.orderBy("fill", F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
@@ -54,14 +73,18 @@ def source_targets(sized: DataFrame) -> DataFrame:
         F.col("source").alias("of_source"),
         "source_size",
         "source_rows",
+        "cuts",
         F.when(F.col("full"), F.col("limit")).otherwise(F.col("weight") * F.col("open_words") / F.col("open_weight")).alias("target"),
     )
 
 
-def mix_sources(docs: DataFrame, seed: int = 17, carry: list[str] | None = None) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, seed: int = 17, carry: list[str] | None = None, quality: Column | None = None
+) -> DataFrame:
     """Each row as ``doc`` with size, source_size, target and taken (words the mix takes of it).
 
-    ``carry`` names the columns that ``doc`` keeps; all of them by default.
+    ``carry`` names the columns that ``doc`` keeps; all of them by default. ``quality`` is the weight
+    of a document, above 0, such as a classifier's score; the share of letters in its text by default.
     """
     text = whole_text()
     draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(2**52)) + 0.5) / float(2**52)
@@ -69,18 +92,16 @@ def mix_sources(docs: DataFrame, seed: int = 17, carry: list[str] | None = None)
         F.struct(*(carry or ["*"])).alias("doc"),
         "source",
         F.size(split_words(text)).cast("long").alias("size"),
-        (-F.log(draw) / letter_share(text)).alias("key"),
+        (-F.log(draw) / (letter_share(text) if quality is None else quality)).alias("key"),
         F.xxhash64("text").alias("content"),
     )
     # Stored, so that the three steps below measure each text once.
     sized = stored(sized, "sized-documents")
-    targets = stored(source_targets(sized.select("source", "size")), "source-targets")
-    # exp(-key) lies in (0, 1) and falls as the key rises: cut it into slices of a bounded number of rows.
-    slices = F.ceil(F.col("source_rows") / SLICE_ROWS)
+    targets = stored(source_targets(sized.select("source", "size", "key")), "source-targets")
     keyed = (
         sized.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
-        .withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * slices))
-        .drop("of_source")
+        .withColumn("slice", slice_of_key())
+        .drop("of_source", "cuts")
     )
     return _take(keyed)
 
