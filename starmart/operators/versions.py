@@ -23,6 +23,20 @@ def version_order(time: str, tiebreak: Sequence[str], null_time_wins: bool = Fal
     return [first, *[F.col(c).desc_nulls_last() for c in tiebreak]]
 
 
+def per_key(df: DataFrame, keys: Sequence[str], *results: Column) -> DataFrame:
+    """``df`` grouped by ``keys``, for keys that have few rows each and results that hold text.
+
+    Such results are found by sorting. Partial results in each task would sort whole input files and
+    still send nearly every row, so rows are gathered by key first and sorted once, in small parts.
+    Rows that lack a key may be many under one key: only these are reduced before they move.
+    """
+    named = F.lit(True)
+    for key in keys:
+        named = named & F.coalesce(F.col(key).cast("string") != "", F.lit(False))
+    gathered = df.where(named).repartition(*keys).groupBy(*keys).agg(*results)
+    return gathered.unionByName(df.where(~named).groupBy(*keys).agg(*results))
+
+
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -33,9 +47,7 @@ def latest_per_key(
     """Keep the first row per key under ``version_order``.
 
     Computed as the maximum of an ordering struct (time, then tiebreak, then
-    the row), which aggregates map-side: each task sends at most one row per
-    key to the shuffle, so a key holding a large share of the rows costs no
-    more than any other. NULL is the lowest value in a struct comparison,
+    the row), see ``per_key``. NULL is the lowest value in a struct comparison,
     which is the descending, NULLs-last order; with ``null_time_wins`` a flag
     put first makes a NULL time the greatest instead.
     """
@@ -43,7 +55,7 @@ def latest_per_key(
     flag = [F.col(time).isNull().alias("__time_missing")] if null_time_wins else []
     rest = [c for c in df.columns if c not in keys and c not in ordered]
     latest = F.struct(*flag, *[F.col(c) for c in ordered], *[F.col(c) for c in rest])
-    best = df.groupBy(*keys).agg(F.max(latest).alias("__latest"))
+    best = per_key(df, keys, F.max(latest).alias("__latest"))
     return best.select(*[F.col(c) if c in keys else F.col(f"__latest.{c}").alias(c) for c in df.columns])
 
 

@@ -122,6 +122,14 @@ def test_lookup_with_hot_keys_equals_plain_join(spark):
     assert salted.where("user IS NULL OR user = 'missing'").where("key <> '-1'").count() == 0
 
 
+def test_versions_are_gathered_by_key_before_they_are_sorted(spark, capsys):
+    rows = [("1", "a", "2020", "x"), ("1", "a", "2021", "y"), (None, "a", "2020", "x"), (None, "a", "2019", "z"), ("", "", None, "x")]
+    latest = latest_per_key(spark.createDataFrame(rows, "u string, tx string, t string, v string"), ["u", "tx"], "t", ["v"])
+    latest.explain()
+    assert "REPARTITION_BY_COL" in capsys.readouterr().out
+    assert set(map(tuple, latest.collect())) == {rows[1], rows[2], rows[4]}
+
+
 def test_heavy_hitters_on_a_skewed_key(spark):
     rows = [("hot",)] * 3000 + [(f"u{i % 500}",) for i in range(6000)] + [(None,)] * 100 + [("",)] * 50
     df = spark.createDataFrame(rows, "u string").repartition(8)
