@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.partitions import gather
+
 
 def version_order(time: str, tiebreak: Sequence[str], null_time_wins: bool = False) -> list[Column]:
     """Sort columns putting the latest version first.
@@ -23,18 +25,20 @@ def version_order(time: str, tiebreak: Sequence[str], null_time_wins: bool = Fal
     return [first, *[F.col(c).desc_nulls_last() for c in tiebreak]]
 
 
-def per_key(df: DataFrame, keys: Sequence[str], *results: Column) -> DataFrame:
-    """``df`` grouped by ``keys``, for keys that have few rows each and results that hold text.
+def per_key(df: DataFrame, keys: Sequence[str], *results: Column, within: Sequence[str] = (), n_rows: int | None = None) -> DataFrame:
+    """``df`` grouped by ``keys`` and ``within``, for keys that have few rows each and results that hold text.
 
     Such results are found by sorting. Partial results in each task would sort whole input files and
     still send nearly every row, so rows are gathered by key first and sorted once, in small parts.
     Rows that lack a key may be many under one key: only these are reduced before they move.
+    ``within`` may be NULL or hold few values; ``n_rows`` is explained in ``gather``.
     """
     named = F.lit(True)
     for key in keys:
         named = named & F.coalesce(F.col(key).cast("string") != "", F.lit(False))
-    gathered = df.where(named).repartition(*keys).groupBy(*keys).agg(*results)
-    return gathered.unionByName(df.where(~named).groupBy(*keys).agg(*results))
+    n_rows = df.count() if n_rows is None else n_rows
+    gathered = gather(df.where(named), *keys, n_rows=n_rows).groupBy(*keys, *within).agg(*results)
+    return gathered.unionByName(df.where(~named).groupBy(*keys, *within).agg(*results))
 
 
 def latest_per_key(
@@ -43,6 +47,7 @@ def latest_per_key(
     time: str,
     tiebreak: Sequence[str],
     null_time_wins: bool = False,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Keep the first row per key under ``version_order``.
 
@@ -55,7 +60,7 @@ def latest_per_key(
     flag = [F.col(time).isNull().alias("__time_missing")] if null_time_wins else []
     rest = [c for c in df.columns if c not in keys and c not in ordered]
     latest = F.struct(*flag, *[F.col(c) for c in ordered], *[F.col(c) for c in rest])
-    best = per_key(df, keys, F.max(latest).alias("__latest"))
+    best = per_key(df, keys, F.max(latest).alias("__latest"), n_rows=n_rows)
     return best.select(*[F.col(c) if c in keys else F.col(f"__latest.{c}").alias(c) for c in df.columns])
 
 
