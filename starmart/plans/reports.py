@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starmart.config import UNKNOWN_KEY
 from starmart.functions import dates, text
 from starmart.operators.lookups import fits_broadcast
+from starmart.operators.partitions import ROWS_PER_TASK, gather
 from starmart.plans import payments as P
 
 
@@ -292,8 +293,9 @@ def amount_cube(fact_with_amount_text: DataFrame, dims: Mapping[str, DataFrame],
     user = F.when(F.col(P.FACT_KEYS[P.USER]) != UNKNOWN_KEY, F.col(P.FACT_KEYS[P.USER])).alias("user")
     per_user = per_key.groupBy(user, *labels).agg(F.sum("n").alias("n"), F.sum("a").alias("a"))
     subset = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(labels) - 1))).alias("subset")
-    # A user has at most one row per label combination, the unknown user too.
-    cells = per_user.repartition("user").select(subset, "*")
+    # A user has at most one row per label combination, the unknown user too. Each row becomes sixteen in its part.
+    n_rows = fact_with_amount_text.count()
+    cells = gather(per_user, "user", n_rows=n_rows, rows_per_task=ROWS_PER_TASK // 4).select(subset, "*")
     for place, label in enumerate(labels):
         cells = cells.withColumn(label, F.when(F.col("subset").bitwiseAND(2**place) != 0, F.col(label)))
     users = cells.groupBy("subset", *labels, "user").agg(F.sum("n").alias("n"), F.sum("a").alias("a"))

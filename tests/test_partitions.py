@@ -32,3 +32,8 @@ def test_parts_grow_with_the_rows(spark, plan_of, monkeypatch):
     latest = latest_per_key(rows, ["u"], "t", ["v"])
     assert BY_SIZE in plan_of(latest)
     assert latest.count() == 1000
+
+
+def test_cube_cells_are_counted_in_parts_by_size(spark, small_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(reports, "ROWS_PER_TASK", 400)
+    assert BY_SIZE in plan_of(jobs.amount_cube(spark, small_dir))
