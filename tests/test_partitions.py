@@ -37,3 +37,19 @@ def test_parts_grow_with_the_rows(spark, plan_of, monkeypatch):
 def test_cube_cells_are_counted_in_parts_by_size(spark, small_dir, plan_of, monkeypatch):
     monkeypatch.setattr(reports, "ROWS_PER_TASK", 400)
     assert BY_SIZE in plan_of(jobs.amount_cube(spark, small_dir))
+
+
+def test_clean_and_quarantined_rows_are_written_without_sorting_them_apart(spark, odd_dir, monkeypatch):
+    split = []
+    replace = TableStore.replace
+
+    def noted(self, df, name, partition_by=()):
+        split.extend(partition_by)
+        return replace(self, df, name, partition_by)
+
+    monkeypatch.setattr(TableStore, "replace", noted)
+    quarantine = jobs.validate_raw_transactions(spark, odd_dir)
+    assert split == []
+    stored = spark.table("transactions_clean").select(*SOURCE_COLUMNS).unionByName(quarantine.select(*SOURCE_COLUMNS))
+    history = jobs.staged(spark, odd_dir).select(*SOURCE_COLUMNS)
+    assert stored.exceptAll(history).isEmpty() and history.exceptAll(stored).isEmpty()
