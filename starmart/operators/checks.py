@@ -1,7 +1,8 @@
 """Data checks. Each returns its violations; an empty result is a pass.
 
 A check is a lazy DataFrame, so ``isEmpty()`` brings only the verdict to the
-driver. Counting happens map-side first, so hot values cost no skew.
+driver. Nearly every combination that should be unique is, so these are gathered
+before they are counted; other counts happen map-side first, so hot values cost no skew.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.config import UNKNOWN_KEY
+from starmart.operators.versions import per_key
 
 
 class CheckFailed(RuntimeError):
@@ -20,7 +22,7 @@ class CheckFailed(RuntimeError):
 
 def check_grain(df: DataFrame, cols: Sequence[str], count_col: str = "n_rows") -> DataFrame:
     """Combinations of ``cols`` (NULL a value of its own) found in more than one row."""
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
+    return per_key(df.select(*cols), cols, F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
 
 
 def check_unique(df: DataFrame, col: str, count_col: str = "n_rows") -> DataFrame:

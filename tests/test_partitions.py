@@ -34,9 +34,11 @@ def test_parts_grow_with_the_rows(spark, plan_of, monkeypatch):
     assert latest.count() == 1000
 
 
-def test_busiest_days_are_found_in_parts_by_size(spark, plan_of):
-    rows = spark.sql("SELECT 'u' AS u, TIMESTAMP_NTZ '2020-01-01 10:00:00' AS at, 1 AS amount")
-    assert BY_SIZE in plan_of(timelines.busiest_day_span(rows, "u", "at", "amount", n_rows=10**7))
+def test_unique_rows_are_gathered_before_they_are_counted(spark, plan_of):
+    rows = spark.createDataFrame([("a", "b"), ("a", "b"), ("a", None), ("a", None), ("c", "")], "k string, v string")
+    found = checks.check_grain(rows, ["k", "v"])
+    assert "REPARTITION" in plan_of(found)
+    assert set(map(tuple, found.collect())) == {("a", "b", 2), ("a", None, 2)}
 
 
 def test_cube_cells_are_counted_in_parts_by_size(spark, small_dir, plan_of, monkeypatch):
