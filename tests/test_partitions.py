@@ -46,6 +46,11 @@ def test_cube_cells_are_counted_in_parts_by_size(spark, small_dir, plan_of, monk
     assert BY_SIZE in plan_of(jobs.amount_cube(spark, small_dir))
 
 
+def test_delivered_versions_are_gathered_before_they_are_sorted(spark, small_dir, plan_of):
+    audit = histories.fact_change_audit(jobs.staged(spark, small_dir), jobs.feed(spark, small_dir))
+    assert "REPARTITION" in plan_of(audit)
+
+
 def test_clean_and_quarantined_rows_are_written_without_sorting_them_apart(spark, odd_dir, monkeypatch):
     split = []
     replace = TableStore.replace
