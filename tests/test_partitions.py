@@ -41,6 +41,18 @@ def test_unique_rows_are_gathered_before_they_are_counted(spark, plan_of):
     assert set(map(tuple, found.collect())) == {("a", "b", 2), ("a", None, 2)}
 
 
+def test_busiest_days_are_found_in_parts_by_size(spark, plan_of):
+    rows = spark.sql("SELECT 'u' AS u, TIMESTAMP_NTZ '2020-01-01 10:00:00' AS at, 1 AS amount")
+    assert BY_SIZE in plan_of(timelines.busiest_day_span(rows, "u", "at", "amount", n_rows=10**7))
+
+
+def test_values_are_looked_up_in_parts_by_size(spark, plan_of):
+    rows = spark.sql("SELECT 'u' AS u, TIMESTAMP_NTZ '2020-01-01 10:00:00' AS at, 'x' AS place")
+    periods = timelines.value_periods(rows, "u", "at", "place", n_rows=10**7)
+    assert BY_SIZE in plan_of(periods)
+    assert BY_SIZE in plan_of(timelines.value_at(rows.drop("place"), periods, "u", "at", "place", n_rows=10**7))
+
+
 def test_cube_cells_are_counted_in_parts_by_size(spark, small_dir, plan_of, monkeypatch):
     monkeypatch.setattr(reports, "ROWS_PER_TASK", 400)
     assert BY_SIZE in plan_of(jobs.amount_cube(spark, small_dir))
