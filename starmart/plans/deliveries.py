@@ -55,7 +55,7 @@ def take_in_delivery(spark: SparkSession, store: TableStore, deliveries: DataFra
     Unusable rows (no user, time or amount) go to the quarantine table first. New dimension
     members are stored before the facts that use them. Every step replaces a whole table by a
     result that does not depend on earlier attempts, so a run stopped part-way can be repeated.
-    Only users and facts that the delivery touches are compared for the report.
+    Only facts that the delivery may touch are compared for the report.
     """
     tables = (*P.DIMENSION_TABLES, P.FACT)
     before = {table: store.read(table) for table in tables}
@@ -69,10 +69,13 @@ def take_in_delivery(spark: SparkSession, store: TableStore, deliveries: DataFra
     # Usable rows name a user, so a touched fact row is known by its user key and transaction.
     user_key = P.FACT_KEYS[P.USER]
     touched = rows.select(P.probe_keys(cfg)[P.USER].alias(user_key), "cd_transacao").distinct()
-    if fits_broadcast(touched, cfg.broadcast_max_rows):
-        touched = F.broadcast(touched)
+    small = fits_broadcast(touched, cfg.broadcast_max_rows)
+    # Rows that only share a slot with a touched transaction are the same before and after.
+    touched = F.broadcast(touched) if small else M.touched_slots(rows).checkpoint(eager=True)
 
     def compared(df: DataFrame, table: str) -> DataFrame:
+        if not small:
+            return M.split_by_slots(df, touched)[0] if table == P.FACT else df
         if table == P.FACT:
             same = (df[user_key] == touched[user_key]) & df["cd_transacao"].eqNullSafe(touched["cd_transacao"])
             return df.join(touched, same, "left_semi")

@@ -31,3 +31,9 @@ def test_repaired_users_stay_as_they_are(spark, odd_dir):
     again = histories.conform_users(once, JOB_CONFIG)
     assert again.where("n_merged <> 1").isEmpty()
     assert sorted(map(repr, again.drop("n_merged").collect())) == sorted(map(repr, once.collect()))
+
+
+def test_the_report_is_the_same_with_and_without_broadcast(spark, odd_dir):
+    reports = [jobs.mart_incremental_refresh(spark, odd_dir, cfg) for cfg in (JOB_CONFIG, replace(JOB_CONFIG, broadcast_max_rows=0))]
+    one, two = (sorted(map(tuple, report.collect())) for report in reports)
+    assert one == two

@@ -50,6 +50,30 @@ def test_fact_merge_without_any_broadcast_matches_statement(spark, odd_dir):
     assert problem == ""
 
 
+def test_a_merge_without_broadcast_ranks_only_transactions_that_may_be_touched(spark, small_dir, monkeypatch):
+    cfg = replace(JOB_CONFIG, broadcast_max_rows=0)
+    store = jobs.job_store(spark, "few_touched")
+    M.initial_mart(spark, jobs.staged(spark, small_dir), store, cfg)
+    before = {tuple(row) for row in store.read(P.FACT).collect()}
+    stored = store.read(M.LATEST).where("cd_transacao <> '' AND cd_usuario <> ''").orderBy("cd_transacao").limit(3)
+    # Made up for the test: three stored transactions get a later version with another amount.
+    rows = spark.createDataFrame(
+        [row.asDict() | {"dt_hr_transacao": "2029-01-01 10:00:00.000", "vlr_transacao": "7.25"} for row in stored.collect()], stored.schema
+    )
+    ranked = []
+    latest_versions = P.latest_versions
+
+    def noted(staged, *args, **kwargs):
+        ranked.append(staged.count())
+        return latest_versions(staged, *args, **kwargs)
+
+    monkeypatch.setattr(P, "latest_versions", noted)
+    after = {tuple(row) for row in M.merge_rows_into_mart(spark, store, rows, cfg).collect()}
+    assert len(ranked) == 1 and ranked[0] < 20
+    assert len(after) == len(before) and len(after - before) == 3
+    assert {row[8] for row in after - before} == {7.25}
+
+
 def test_merging_the_same_delivery_twice_changes_nothing(spark, small_dir):
     store = jobs.job_store(spark, "twice")
     M.initial_mart(spark, jobs.staged(spark, small_dir), store, replace(JOB_CONFIG, load_date=dt.date(2025, 1, 1)))
