@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.config import MartConfig
 from starmart.operators.lookups import fits_broadcast
+from starmart.operators.slots import split_by_slots, touched_slots
 from starmart.plans import maintenance as M
 from starmart.plans import payments as P
 from starmart.sources.tables import TableStore
@@ -71,11 +72,11 @@ def take_in_delivery(spark: SparkSession, store: TableStore, deliveries: DataFra
     touched = rows.select(P.probe_keys(cfg)[P.USER].alias(user_key), "cd_transacao").distinct()
     small = fits_broadcast(touched, cfg.broadcast_max_rows)
     # Rows that only share a slot with a touched transaction are the same before and after.
-    touched = F.broadcast(touched) if small else M.touched_slots(rows).checkpoint(eager=True)
+    touched = F.broadcast(touched) if small else touched_slots(rows, M.TRANSACTION).checkpoint(eager=True)
 
     def compared(df: DataFrame, table: str) -> DataFrame:
         if not small:
-            return M.split_by_slots(df, touched)[0] if table == P.FACT else df
+            return split_by_slots(df, touched, M.TRANSACTION)[0] if table == P.FACT else df
         if table == P.FACT:
             same = (df[user_key] == touched[user_key]) & df["cd_transacao"].eqNullSafe(touched["cd_transacao"])
             return df.join(touched, same, "left_semi")

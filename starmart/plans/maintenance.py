@@ -6,8 +6,10 @@
   (user, transaction). A merge only competes the delivered rows with the
   stored latest rows of the same keys, so it never re-sorts the history;
   the fact is then derived from the latest table with lookups alone.
-* Merging the same rows twice changes nothing, and every step replaces whole
-  table versions, so a merge stopped part-way can simply be run again.
+* A merge writes only the versions and facts that the delivery may touch; the
+  stored tables keep all others as they are.
+* Merging the same rows twice changes nothing, and every step publishes a whole
+  table version, so a merge stopped part-way can simply be run again.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import datetime as dt
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.config import SOURCE_COLUMNS, UNKNOWN_KEY, MartConfig
@@ -24,12 +26,14 @@ from starmart.functions import text
 from starmart.functions.keys import surrogate_key
 from starmart.operators.cleaning import drop_blank
 from starmart.operators.dimensions import DimensionSpec, build_dimension
-from starmart.operators.lookups import fits_broadcast, lookup_key
+from starmart.operators.lookups import fits_broadcast
+from starmart.operators.slots import split_by_slots, touched_slots
 from starmart.plans import payments as P
 from starmart.session import checkpoint_root
 from starmart.sources.tables import TableStore, require_columns
 
-GROUP_KEYS = ("cd_usuario", "cd_transacao")
+TRANSACTION = "cd_transacao"
+GROUP_KEYS = ("cd_usuario", TRANSACTION)
 LATEST = "ft_versoes_recentes"
 SMALL_DIMENSIONS = (P.BRAND, P.STATUS, P.LOCATION, P.CAPTURE, P.PAYMENT)
 
@@ -203,96 +207,40 @@ def merge_latest(latest: DataFrame, rows: DataFrame, keys: DataFrame, cfg: MartC
     return untouched.unionByName(winners.select(*SOURCE_COLUMNS))
 
 
-def fact_from_latest(
-    latest: DataFrame, dims: dict[str, DataFrame], counts: dict[str, int], staged_for_hot: DataFrame, cfg: MartConfig
-) -> DataFrame:
-    """The fact derived from already-chosen latest versions (lookups only, no ranking)."""
-    broadcast, hot = P.lookup_plan(staged_for_hot, counts, cfg)
-    return P.fact_transactions(latest, dims, cfg, broadcast=broadcast, hot_users=hot, ranked=True)
-
-
 def initial_mart(spark: SparkSession, history: DataFrame, store: TableStore, cfg: MartConfig) -> dict[str, int]:
     """Full refresh plus the stored latest-version table the merges start from."""
     return {r["table_name"]: r["row_count"] for r in P.refresh_mart(spark, history, store, cfg, latest_table=LATEST).collect()}
 
 
-FACT_GRAIN = ("cd_transacao", P.FACT_KEYS[P.USER])
-
-# Slots that transactions are hashed into: a row holds 64 of them, so at most two million rows are broadcast.
-TRANSACTION_SLOTS = 2**27
-
-
-def _slot() -> tuple[Column, Column]:
-    """The row and the bit of a transaction's slot; NULL has a slot like any other value."""
-    slot = F.pmod(F.xxhash64("cd_transacao"), F.lit(TRANSACTION_SLOTS))
-    return F.floor(slot / 64), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
-
-
-def touched_slots(rows: DataFrame) -> DataFrame:
-    """The slots that the transactions of ``rows`` fall into: a bounded summary, however many they are."""
-    word, bit = _slot()
-    return rows.groupBy(word.alias("__word")).agg(F.bit_or(bit).alias("__bits"))
-
-
-def split_by_slots(df: DataFrame, slots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``df`` in one of the ``slots`` and all others, without a shuffle.
-
-    All rows of a transaction are on the same side. Some of the first kind only share a slot with a touched transaction.
-    """
-    word, bit = _slot()
-    marked = df.join(F.broadcast(slots), word == F.col("__word"), "left")
-    touched = F.coalesce(F.col("__bits").bitwiseAND(bit) != 0, F.lit(False))
-    return marked.where(touched).select(*df.columns), marked.where(~touched).select(*df.columns)
-
-
 def merge_rows_into_mart(spark: SparkSession, store: TableStore, rows: DataFrame, cfg: MartConfig) -> DataFrame:
     """Merge text-layout rows into a stored mart: members first, then the fact.
 
-    When the touched (transaction, user key) pairs are few enough to broadcast,
-    only their fact rows are rebuilt: dimension keys of existing members never
-    change, so every other fact row stays as stored, and neither the stored
-    latest-version table nor the fact is shuffled. The transactions of a larger
-    delivery are summarised as hashed slots, which are few enough to broadcast.
-    Both tables keep their rows outside these slots; those inside are ranked and
-    rebuilt, also where they only share a slot. Returns the stored fact.
-    Re-running with the same rows changes nothing.
+    The transactions of the rows are summarised as hashed slots, which are few enough to broadcast.
+    Only stored versions and facts in these slots are ranked, rebuilt and written, also where they
+    only share a slot; all others stay where they are. What a merge writes therefore grows with the
+    merged rows, not with the history. Returns the stored fact. Re-running with the same rows
+    changes nothing.
     """
     cfg = cfg.resolved()
     append_feed_members(store, rows, cfg)
     users = merge_user_activity(store.read(P.USER), rows, cfg.load_date, cfg.audit_user, cfg.broadcast_max_rows, untimed=True)
     store.replace(users, P.USER)
-    keys = rows.select(*GROUP_KEYS).distinct()
-    # The touched pairs and transactions are never more rows than the touched keys.
-    small = fits_broadcast(keys, cfg.broadcast_max_rows)
     dims = {t: store.read(t) for t in P.DIMENSION_TABLES}
-    counts = {t: d.count() for t, d in dims.items()}
-    stored = store.read(P.FACT)
-    if not small:
-        checkpoint_root(spark)
-        slots = touched_slots(rows).checkpoint(eager=True)
-        touched, untouched = split_by_slots(store.read(LATEST), slots)
+    broadcast = {t: d.count() <= cfg.broadcast_max_rows for t, d in dims.items()}
+    checkpoint_root(spark)
+    slots = touched_slots(rows, TRANSACTION).checkpoint(eager=True)
+    touched = split_by_slots(store.read(LATEST), slots, TRANSACTION)[0]
+    keys = rows.select(*GROUP_KEYS).distinct()
+    if fits_broadcast(keys, cfg.broadcast_max_rows):
+        winners = merge_latest(touched, rows, F.broadcast(keys), cfg)
+    else:
         winners = P.latest_versions(touched.unionByName(rows.select(*SOURCE_COLUMNS)), cfg)
-        latest = store.replace(untouched.unionByName(winners.select(*SOURCE_COLUMNS)), LATEST)
-        broadcast = {t: counts[t] <= cfg.broadcast_max_rows for t in P.DIMENSION_TABLES}
-        # The users of the rows were just added, so every present user is a member.
-        rebuilt = P.fact_transactions(split_by_slots(latest, slots)[0], dims, cfg, broadcast=broadcast, ranked=True, users_complete=True)
-        kept = split_by_slots(stored, slots)[1]
-        return store.replace(kept.unionByName(rebuilt.select(*stored.columns)), P.FACT)
-    keys = F.broadcast(keys)
-    latest = store.replace(merge_latest(store.read(LATEST), rows, keys, cfg), LATEST)
-    user_key, user_probe = P.FACT_KEYS[P.USER], P.probe_keys(cfg)[P.USER]
-    # Only the members the touched keys can find: at most one per touched key.
-    probes = F.broadcast(keys.select(user_probe.alias("sk")).distinct())
-    users = dims[P.USER].join(probes, "sk", "left_semi")
-    touched = F.broadcast(
-        lookup_key(keys, users, user_probe, user_key, unknown=UNKNOWN_KEY, broadcast=True).select(*FACT_GRAIN).distinct()
+    latest = store.replace_slots(winners, LATEST, slots, TRANSACTION)
+    # The users of the rows were just added, so every present user is a member.
+    rebuilt = P.fact_transactions(
+        split_by_slots(latest, slots, TRANSACTION)[0], dims, cfg, broadcast=broadcast, ranked=True, users_complete=True
     )
-    transactions = F.broadcast(keys.select("cd_transacao").distinct())
-    candidates = latest.join(transactions, _null_safe_match(latest, transactions, ["cd_transacao"]), "left_semi")
-    rebuilt = fact_from_latest(candidates, dims, counts, candidates, cfg)
-    rebuilt = rebuilt.join(touched, _null_safe_match(rebuilt, touched, FACT_GRAIN), "left_semi")
-    kept = stored.join(touched, _null_safe_match(stored, touched, FACT_GRAIN), "left_anti")
-    return store.replace(kept.unionByName(rebuilt.select(*stored.columns)), P.FACT)
+    return store.replace_slots(rebuilt, P.FACT, slots, TRANSACTION)
 
 
 # --- backfill by month --------------------------------------------------------------------

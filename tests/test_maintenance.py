@@ -6,11 +6,14 @@ import datetime as dt
 from dataclasses import replace
 
 import compare
-from starmart.config import JOB_CONFIG
+import pytest
+from starmart.config import JOB_CONFIG, SOURCE_COLUMNS
 from starmart.plans import jobs
 from starmart.plans import maintenance as M
 from starmart.plans import payments as P
 from starmart.plans.reference_sql import reference_sql
+from starmart.sources import tables
+from starmart.sources.tables import TableStore
 
 
 def test_user_merge_same_with_and_without_broadcast(spark):
@@ -74,6 +77,34 @@ def test_a_merge_without_broadcast_ranks_only_transactions_that_may_be_touched(s
     assert {row[8] for row in after - before} == {7.25}
 
 
+@pytest.mark.parametrize("broadcast_max_rows", [0, 200_000])
+def test_merges_into_a_large_table_write_only_what_they_may_touch(spark, small_dir, monkeypatch, broadcast_max_rows):
+    monkeypatch.setattr(tables, "SMALL_TABLE", 0)
+    cfg = replace(JOB_CONFIG, broadcast_max_rows=broadcast_max_rows)
+    store = jobs.job_store(spark, "touched_only")
+    history = jobs.staged(spark, small_dir)
+    M.initial_mart(spark, history, store, cfg)
+    delivered = M.feed_as_history_text(jobs.feed(spark, small_dir)).limit(90).collect()
+    written = {}
+    write_files = TableStore.write_files
+
+    def noted(self, df, name, partition_by=()):
+        path = write_files(self, df, name, partition_by)
+        written.setdefault(name, []).append(spark.read.parquet(path).count())
+        return path
+
+    monkeypatch.setattr(TableStore, "write_files", noted)
+    schema = history.select(*SOURCE_COLUMNS).schema
+    for part in (delivered[:40], delivered[30:]):
+        M.merge_rows_into_mart(spark, store, spark.createDataFrame(part, schema), cfg)
+    n_facts = store.read(P.FACT).count()
+    assert max(written[P.FACT]) < n_facts / 4 and max(written[M.LATEST]) < n_facts / 4
+    everything = history.select(*SOURCE_COLUMNS).unionByName(spark.createDataFrame(delivered, schema))
+    rebuilt = P.fact_transactions(everything, P.build_dimensions(spark, everything, cfg), cfg)
+    merged = TableStore(spark, store.schema).read(P.FACT)
+    assert sorted(map(tuple, merged.collect()), key=repr) == sorted(map(tuple, rebuilt.collect()), key=repr)
+
+
 def test_merging_the_same_delivery_twice_changes_nothing(spark, small_dir):
     store = jobs.job_store(spark, "twice")
     M.initial_mart(spark, jobs.staged(spark, small_dir), store, replace(JOB_CONFIG, load_date=dt.date(2025, 1, 1)))
