@@ -30,7 +30,7 @@ from starmart.operators.lookups import fits_broadcast
 from starmart.operators.slots import split_by_slots, touched_slots
 from starmart.plans import payments as P
 from starmart.session import checkpoint_root
-from starmart.sources.tables import TableStore, require_columns
+from starmart.sources.tables import CODEC, TableStore, require_columns
 
 TRANSACTION = "cd_transacao"
 GROUP_KEYS = ("cd_usuario", TRANSACTION)
@@ -294,7 +294,7 @@ def backfill_fact_by_month(
         broadcast = {t: counts[t] <= cfg.broadcast_max_rows for t in P.DIMENSION_TABLES}
         fact = P.fact_transactions(history, stored, cfg, broadcast=broadcast, users_complete=True)
         month = F.when(F.col("dm_tempo_sk") == F.lit(UNKNOWN_KEY), F.lit(UNKNOWN_KEY)).otherwise(F.substring("dm_tempo_sk", 1, 6))
-        fact.withColumn("mes", month).write.mode("overwrite").partitionBy("mes").parquet(staging)
+        fact.withColumn("mes", month).write.mode("overwrite").partitionBy("mes").parquet(staging, compression=CODEC)
         _log_progress(spark, progress, [_STAGED_MARK])
     by_month = spark.read.schema(FACT_BY_MONTH_SCHEMA).parquet(staging)
     # Months are bounded by the calendar (years * 12) plus the unknown month.
@@ -307,7 +307,7 @@ def backfill_fact_by_month(
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("mes")
-            .parquet(target)
+            .parquet(target, compression=CODEC)
         )
         _log_progress(spark, progress, chunk)
     return spark.read.schema(FACT_BY_MONTH_SCHEMA).parquet(target).select(*P.FACT_COLUMNS, "mes")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 from dataclasses import replace
 
 import compare
+import pyarrow.parquet as pq
 import pytest
 from starmart.config import JOB_CONFIG, SOURCE_COLUMNS
 from starmart.plans import jobs
@@ -126,6 +128,10 @@ def test_backfill_resumes_without_redoing_finished_months(spark, small_dir):
     assert sorted(map(tuple, again.collect()), key=repr) == rows
     assert M._finished_months(spark, f"{target}_progress") == logged
     assert {r[-1] for r in rows} <= logged
+    for folder in (target, f"{target}_staging"):
+        # Keys of hex digits take twice the space with the default codec.
+        codecs = {pq.ParquetFile(file).metadata.row_group(0).column(0).compression for file in glob.glob(f"{folder}/mes=*/*.parquet")}
+        assert codecs == {"ZSTD"}
 
 
 def test_refreshing_twice_gives_the_same_tables(spark, small_dir):
